@@ -6,8 +6,8 @@ mass-start race with a tenth of all entries would become one huge sort. Instead:
 1. range-partition by ``(group, order)`` so a hot group spreads over several partitions,
    sort within partitions and tag each row with its partition and local index
    (``monotonically_increasing_id`` encodes both);
-2. checkpoint that tagged frame to the shared checkpoint folder, so every later read sees
-   the same numbering even after a lost executor;
+2. write that tagged frame once to the shared checkpoint folder and read it back, so every
+   later read sees the same numbering even after a lost executor;
 3. count rows per (partition, group) — a small table of at most groups + partitions rows —
    and turn the counts into per-group offsets with a running sum;
 4. join the offsets back: number = offset + local index - first local index + 1.
@@ -17,6 +17,7 @@ mass-start race with a tenth of all entries would become one huge sort. Instead:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,7 +42,6 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name`` = 1..n within each ``group`` in ``order`` (global when ``group`` is empty)."""
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(group)
     order_cols = _cols(order)
@@ -54,7 +54,11 @@ def number_rows(
             "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
         }
     ).drop("_mid")
-    tagged = tagged.checkpoint(eager=True)
+    # Materialize the numbering once in the shared checkpoint folder; the read-back carries no
+    # partitioning claims, and every later read sees the same numbers.
+    path = f"{checkpoint_root(spark)}/numbering-{uuid.uuid4().hex}"
+    tagged.write.parquet(path)
+    tagged = spark.read.parquet(path)
     blocks = tagged.groupBy("_pid", *group).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     by_group = Window.partitionBy(*group_cols).orderBy("_pid") if group else Window.orderBy("_pid")
     offsets = blocks.withColumn(

@@ -66,7 +66,8 @@ def _full(before: DataFrame, changed: DataFrame, key: str, stamp_cols: dict | No
     missing = [c for c in before.columns if c not in changed.columns]
     out = changed.join(before.select(key, *missing), key, "left") if missing else changed
     for c, v in (stamp_cols or {}).items():
-        out = out.withColumn(c, F.coalesce(F.col(c), v) if c in missing else v)
+        # a creation time survives an update; every other stamp is the job's
+        out = out.withColumn(c, F.coalesce(F.col(c), v) if c == "created_at" else v)
     return out.select(*before.columns)
 
 
