@@ -339,3 +339,8 @@ DELIVERED_TABLES: tuple[str, ...] = tuple(e.name for e in SILVER_ENTITIES) + ("c
 
 def entity(name: str) -> Entity:
     return ALL_ENTITIES[name]
+
+
+def sql_columns(name: str) -> list[tuple[str, str]]:
+    """``(column, kind)`` pairs of an entity's source columns, for SQL forms of its state."""
+    return [(n, t.simpleString()) for n, t in entity(name).columns]

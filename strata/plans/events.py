@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import noon, parse_date
 from strata.functions.draws import draw
+from strata.functions.draws import draw_sql as _draw_sql
 from strata.functions.text import code
 from strata.operators.changes import replace_rows
 from strata.operators.numbering import number_rows
 from strata.plans.catalog import state
-from strata.plans.rules import is_timed, ranking_key
+from strata.plans.entities import sql_columns
+from strata.plans.rules import TIMED_SPORTS, is_timed, ranking_key
+from strata.sources.delivered import state_sql
 
 SPORT_COLUMNS = ["sport_type_id", "sport_type_name", "sport_mode", "season_peak", "is_outdoor"]
 
@@ -396,3 +399,111 @@ def results_day(spark: SparkSession, source_dir: str, as_of: str = "2026-12-14")
 
 def results_daily_changes(spark: SparkSession, source_dir: str, as_of: str = "2026-12-14") -> DataFrame:
     return results_day(spark, source_dir, as_of)[1]
+
+
+# -- the same queries in SQL, over the delivered tables registered as views ----------------
+
+
+def _st(table: str, key: str, **kw) -> str:
+    return state_sql(table, [key], sql_columns(table), **kw)
+
+
+_TIMED_SQL = "COALESCE(lower(trim(s.sport_type_name, ' ')) IN (" + ", ".join(f"'{t}'" for t in TIMED_SPORTS) + "), FALSE)"
+_NOT_CANCELLED_SQL = "NOT COALESCE(lower({c}) = 'cancelled', FALSE)"
+
+_UPCOMING_1210 = f"""
+SELECT c.competition_id, c.start_date, c.capacity, c.sport_type_id, s.sport_type_name, s.sport_mode, s.season_peak,
+       s.is_outdoor AS sport_is_outdoor
+FROM {_st("competitions", "competition_id", before="2026-12-10")} c
+LEFT JOIN {_st("sport_types", "sport_type_id", before="2026-12-10")} s ON c.sport_type_id = s.sport_type_id
+WHERE lower(c.status) = 'scheduled' AND c.start_date BETWEEN DATE '2026-12-10' AND DATE '2026-12-24'
+"""
+
+UPCOMING_EVENTS_SQL = _UPCOMING_1210
+
+FREE_CAPACITY_SQL = f"""
+WITH ev AS ({_UPCOMING_1210}),
+e AS (SELECT competition_id, COUNT(*) AS n FROM {_st("participation", "participation_id", before="2026-12-10")} p
+      WHERE {_NOT_CANCELLED_SQL.format(c="status")} GROUP BY 1),
+w AS (SELECT competition_id, COUNT(*) AS n FROM {_st("competition_waitlist", "waitlist_id", before="2026-12-10")} q
+      WHERE lower(status) = 'waiting' GROUP BY 1)
+SELECT ev.competition_id, ev.capacity, COALESCE(e.n, 0) AS entries, COALESCE(w.n, 0) AS waiting,
+       ev.capacity - COALESCE(e.n, 0) AS free_places
+FROM ev LEFT JOIN e USING (competition_id) LEFT JOIN w USING (competition_id)
+WHERE ev.capacity - COALESCE(e.n, 0) > 0 AND COALESCE(w.n, 0) > 0
+"""
+
+TOP_K_VARIABLE_SQL = f"""
+WITH free AS ({FREE_CAPACITY_SQL}),
+ranked AS (
+  SELECT q.competition_id, q.waitlist_id, f.free_places,
+         ROW_NUMBER() OVER (PARTITION BY q.competition_id ORDER BY q.added_at ASC NULLS LAST, q.waitlist_id) AS rank
+  FROM {_st("competition_waitlist", "waitlist_id", before="2026-12-10")} q JOIN free f ON q.competition_id = f.competition_id
+  WHERE lower(q.status) = 'waiting')
+SELECT competition_id, waitlist_id, CAST(rank AS BIGINT) AS rank FROM ranked WHERE rank <= free_places
+"""
+
+STATUS_COUNTS_SQL = f"""
+WITH e AS (SELECT competition_id, COUNT(*) AS n FROM {_st("participation", "participation_id")} p
+           WHERE {_NOT_CANCELLED_SQL.format(c="status")} GROUP BY 1),
+w AS (SELECT competition_id, COUNT(*) AS n FROM {_st("competition_waitlist", "waitlist_id")} q
+      WHERE lower(status) = 'waiting' GROUP BY 1)
+SELECT c.competition_id, COALESCE(e.n, 0) AS entries, COALESCE(w.n, 0) AS waiting
+FROM {_st("competitions", "competition_id")} c LEFT JOIN e USING (competition_id) LEFT JOIN w USING (competition_id)
+"""
+
+LOOKBACK_PENDING_SQL = f"""
+SELECT p.participation_id, p.competition_id, p.member_id, p.status, c.end_date
+FROM {_st("participation", "participation_id", before="2026-12-14")} p
+JOIN {_st("competitions", "competition_id", before="2026-12-14")} c ON p.competition_id = c.competition_id
+WHERE {_NOT_CANCELLED_SQL.format(c="c.status")}
+  AND c.end_date BETWEEN DATE '2026-12-11' AND DATE '2026-12-13'
+  AND lower(p.status) IN ('checked_in', 'registered')
+  AND p.participation_id NOT IN (SELECT result_id FROM {_st("results", "result_id", before="2026-12-14")} r WHERE result_id IS NOT NULL)
+"""
+
+EVENT_CALENDAR_SQL = f"""
+SELECT competition_id,
+       CASE WHEN lower(status) = 'cancelled' THEN 'cancelled' WHEN end_date < DATE '2026-12-19' THEN 'completed'
+            ELSE 'scheduled' END AS status,
+       CASE WHEN registration_deadline IS NULL THEN CAST(created_at AS DATE)
+            WHEN created_at IS NULL THEN registration_deadline
+            ELSE greatest(registration_deadline, CAST(created_at AS DATE)) END AS registration_deadline
+FROM {_st("competitions", "competition_id", through="2026-12-19")} c
+"""
+
+RANK_RESULTS_SQL = f"""
+SELECT r.result_id, p.competition_id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY p.competition_id
+            ORDER BY CASE WHEN {_TIMED_SQL} THEN CAST(r.time_seconds AS BIGINT) ELSE -CAST(r.score AS BIGINT) END ASC NULLS LAST,
+                     r.result_id) AS INTEGER) AS position
+FROM {_st("results", "result_id")} r
+JOIN {_st("participation", "participation_id")} p ON r.result_id = p.participation_id
+LEFT JOIN {_st("competitions", "competition_id")} c ON p.competition_id = c.competition_id
+LEFT JOIN {_st("sport_types", "sport_type_id")} s ON c.sport_type_id = s.sport_type_id
+"""
+
+CAPACITY_SPLIT_SQL = f"""
+WITH comps AS (SELECT competition_id, capacity FROM {_st("competitions", "competition_id")} c
+               WHERE {_NOT_CANCELLED_SQL.format(c="status")}),
+app AS (
+  SELECT competition_id, registered_at AS t, 'entry' AS kind, participation_id AS applicant_id, member_id
+  FROM {_st("participation", "participation_id")} p
+  UNION ALL
+  SELECT competition_id, added_at, 'waitlist', waitlist_id, member_id FROM {_st("competition_waitlist", "waitlist_id")} q),
+ranked AS (
+  SELECT a.*, c.capacity,
+         ROW_NUMBER() OVER (PARTITION BY a.competition_id ORDER BY a.t ASC NULLS LAST, a.kind, a.applicant_id) AS rank
+  FROM app a JOIN comps c ON a.competition_id = c.competition_id)
+SELECT competition_id, kind, applicant_id, member_id, CAST(rank AS BIGINT) AS rank,
+       CASE WHEN capacity IS NULL OR rank <= capacity THEN 'entered' ELSE 'waiting' END AS outcome
+FROM ranked
+"""
+
+SAMPLE_EXACT_SQL = f"""
+WITH reg AS (SELECT competition_id, participation_id, {_draw_sql("exact", "participation_id")} AS u
+             FROM {_st("participation", "participation_id")} p WHERE lower(status) = 'registered'),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY competition_id ORDER BY u, participation_id) AS rn,
+                  COUNT(*) OVER (PARTITION BY competition_id) AS c FROM reg)
+SELECT competition_id, participation_id FROM ranked WHERE rn <= greatest(1, floor(c * 0.1))
+"""

@@ -9,6 +9,8 @@ from strata.functions.draws import draw
 from strata.plans.catalog import delivered, state
 from strata.plans.entities import SILVER_ENTITIES, entity
 from strata.plans.rules import outdoor_factor, season_factor
+from strata.plans.entities import sql_columns as _cols
+from strata.sources.delivered import state_sql as _state
 
 
 def area_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,3 +105,61 @@ def seasonal_weights(spark: SparkSession, source_dir: str) -> DataFrame:
 def keyed_counts(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     e = entity(name)
     return delivered(spark, source_dir, name).groupBy(*e.business_key).count()
+
+
+# -- the same reports in SQL, over the delivered tables registered as views ----------------
+
+
+_ADDRESSES = _state("addresses", ["address_id"], _cols("addresses"))
+_CLUBS = _state("clubs", ["club_id"], _cols("clubs"))
+_SPORTS = _state("sport_types", ["sport_type_id"], _cols("sport_types"))
+_COMPETITIONS_RAW = _state("competitions", ["competition_id"], _cols("competitions"), clean=False)
+
+AREA_PROFILE_SQL = f"""
+SELECT municipality_name AS municipality, county_name AS county, COUNT(*) AS addresses,
+       MIN(street_address) AS sample_street, AVG(latitude) AS mean_latitude, AVG(longitude) AS mean_longitude,
+       COALESCE(list_sort(list_distinct(list(postal_code) FILTER (WHERE postal_code IS NOT NULL))), []::VARCHAR[]) AS postal_codes
+FROM {_ADDRESSES} a
+GROUP BY 1, 2
+"""
+
+GROUP_INDEX_SQL = f"""
+SELECT a.municipality_name AS municipality, list_sort(list(c.club_id)) AS club_ids, COUNT(*) AS clubs
+FROM {_CLUBS} c JOIN {_ADDRESSES} a ON c.address_id = a.address_id
+WHERE c.is_active AND a.municipality_name IS NOT NULL
+GROUP BY 1
+"""
+
+HIGH_WATER_MARK_SQL = " UNION ALL ".join(
+    f"SELECT '{e.name}' AS table_name, CAST(COALESCE(MAX({e.source_columns[0]}), 0) AS BIGINT) AS max_id FROM {e.name}"
+    for e in SILVER_ENTITIES
+)
+
+TOP_N_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY created_at DESC NULLS LAST, competition_id DESC) AS INTEGER) AS rank,
+       competition_id, created_at, name
+FROM {_COMPETITIONS_RAW} c
+ORDER BY created_at DESC NULLS LAST, competition_id DESC
+LIMIT 20
+"""
+
+CUMULATIVE_WEIGHTS_SQL = f"""
+SELECT sport_type_id, popularity_weight AS weight,
+       SUM(popularity_weight) OVER (ORDER BY sport_type_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - popularity_weight AS range_start,
+       SUM(popularity_weight) OVER (ORDER BY sport_type_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS range_end,
+       SUM(popularity_weight) OVER () AS total
+FROM {_SPORTS} s
+WHERE popularity_weight > 0
+"""
+
+SEASONAL_WEIGHTS_SQL = f"""
+SELECT s.sport_type_id, CAST(m.month AS INTEGER) AS month,
+       s.popularity_weight
+       * CASE WHEN lower(s.season_peak) = 'winter' THEN CASE WHEN m.month IN (11, 12, 1, 2, 3) THEN 3.2 ELSE 0.55 END
+              WHEN lower(s.season_peak) = 'summer' THEN CASE WHEN m.month IN (5, 6, 7, 8, 9) THEN 3.0 ELSE 0.65 END
+              ELSE 1.15 END
+       * CASE WHEN s.is_outdoor IS NULL THEN NULL
+              WHEN s.is_outdoor AND COALESCE(lower(s.season_peak) <> 'winter', TRUE) AND m.month IN (11, 12, 1, 2, 3) THEN 0.8
+              ELSE 1.0 END AS weight
+FROM {_SPORTS} s CROSS JOIN (SELECT range AS month FROM range(1, 13)) m
+"""

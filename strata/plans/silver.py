@@ -201,3 +201,23 @@ __all__ = [
     "prepared",
     "quality_report",
 ]
+
+
+# -- the same queries in SQL, over the delivered tables registered as views ----------------
+
+LATEST_PER_KEY_SQL = """
+SELECT payment_id, membership_id, member_id, amount_nok, currency, method, status, attempt, created_at, paid_at, updated_at
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY payment_id ORDER BY updated_at DESC NULLS LAST,
+             file_modified_at DESC, source_file DESC, file_row DESC) AS rn FROM membership_payments) t
+WHERE rn = 1
+"""
+
+QUALITY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c} not null' AS rule, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS violations FROM {t}"
+    for t, c in QUALITY_RULES
+)
+
+CLEAN_STRINGS_SQL = "SELECT " + ", ".join(
+    f"NULLIF(TRIM({n}, ' '), '') AS {n}" if t.simpleString() == "string" else n
+    for n, t in MEMBERS.columns + (("source_file", MEMBERS.schema["source_file"].dataType),)
+) + ", file_modified_at, file_row FROM members"

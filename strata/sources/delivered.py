@@ -85,3 +85,33 @@ def current_state(
 
 def strip_delivery(df: DataFrame) -> DataFrame:
     return df.drop(*DELIVERY_COLUMNS)
+
+
+# SQL forms of the same state, for checking queries against an independent SQL engine
+# (DuckDB) where each delivered table is registered as a view under its own name.
+DROP_DATE_SQL = (
+    "TRY_CAST(NULLIF(regexp_extract(source_file, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 2), '') AS DATE)"
+)
+
+
+def state_sql(table: str, keys: list[str], columns: list[tuple[str, str]], *, before: str | None = None,
+              through: str | None = None, clean: bool = True) -> str:
+    """SQL text of :func:`current_state` for one table: latest row per key, strings cleaned.
+
+    ``columns`` are ``(name, kind)`` pairs; kind ``string`` columns are trimmed of spaces and
+    blanks become NULL when ``clean`` is set.
+    """
+    where = []
+    if before:
+        where.append(f"{DROP_DATE_SQL} < DATE '{before}'")
+    if through:
+        where.append(f"{DROP_DATE_SQL} <= DATE '{through}'")
+    cond = f"WHERE {' AND '.join(where)}" if where else ""
+    sel = ", ".join(
+        f"NULLIF(TRIM({n}, ' '), '') AS {n}" if clean and k == "string" else n for n, k in columns
+    )
+    return (
+        f"(SELECT {sel} FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY {', '.join(keys)} ORDER BY "
+        f"{DROP_DATE_SQL} DESC NULLS LAST, file_modified_at DESC NULLS LAST, source_file DESC NULLS LAST, "
+        f"file_row DESC NULLS LAST) AS _rn FROM {table} {cond}) WHERE _rn = 1)"
+    )
