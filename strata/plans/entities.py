@@ -47,7 +47,7 @@ class Entity:
     foreign_keys: tuple[tuple[str, str], ...] = ()
     # silver column -> gold column, in gold order
     gold: tuple[tuple[str, str], ...] = ()
-    # bronze mode of the reference pipeline: "first" per key, or "daily" per key and ingest date
+    # parity bronze mode: "first" row per key, or one row per key and ingest date ("daily")
     bronze_dedup: str = "first"
     not_null_rules: tuple[str, ...] = field(default=())
 
