@@ -31,7 +31,13 @@ def state(
     before: str | _dt.date | None = None,
     through: str | _dt.date | None = None,
     clean: bool = True,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """The latest delivered row per business key, optionally among drops up to a day."""
+    """The latest delivered row per business key, optionally among drops up to a day.
+
+    ``columns`` limits the state to the key and those columns, read from the scan only.
+    """
     e = entity(name)
-    return current_state(delivered(spark, source_dir, name), list(e.business_key), before=before, through=through, clean=clean)
+    return current_state(
+        delivered(spark, source_dir, name), list(e.business_key), before=before, through=through, clean=clean, columns=columns
+    )

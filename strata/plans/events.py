@@ -55,8 +55,8 @@ def upcoming(competitions: DataFrame, sports: DataFrame, as_of, days: int = 14)
 
 
 def upcoming_events(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10") -> DataFrame:
-    comps = state(spark, source_dir, "competitions", before=as_of)
-    sports = state(spark, source_dir, "sport_types", before=as_of)
+    comps = state(spark, source_dir, "competitions", before=as_of, columns=["status", "start_date", "capacity", "sport_type_id"])
+    sports = state(spark, source_dir, "sport_types", before=as_of, columns=SPORT_COLUMNS)
     return upcoming(comps, sports, as_of)
 
 
@@ -90,8 +90,17 @@ def _event_states(spark, source_dir, as_of):
     return comps, sports, entries, waitlist
 
 
+def _count_states(spark, source_dir, as_of):
+    """States projected to what the free-place count reads."""
+    comps = state(spark, source_dir, "competitions", before=as_of, columns=["status", "start_date", "capacity", "sport_type_id"])
+    sports = state(spark, source_dir, "sport_types", before=as_of, columns=SPORT_COLUMNS)
+    entries = state(spark, source_dir, "participation", before=as_of, columns=["competition_id", "status"])
+    waitlist = state(spark, source_dir, "competition_waitlist", before=as_of, columns=["competition_id", "status", "added_at"])
+    return comps, sports, entries, waitlist
+
+
 def free_capacity(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10") -> DataFrame:
-    comps, sports, entries, waitlist = _event_states(spark, source_dir, as_of)
+    comps, sports, entries, waitlist = _count_states(spark, source_dir, as_of)
     return free_places(upcoming(comps, sports, as_of), entries, waitlist)
 
 
@@ -105,7 +114,7 @@ def waiting_to_promote(waitlist: DataFrame, free: DataFrame) -> DataFrame:
 
 
 def top_k_variable(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10") -> DataFrame:
-    comps, sports, entries, waitlist = _event_states(spark, source_dir, as_of)
+    comps, sports, entries, waitlist = _count_states(spark, source_dir, as_of)
     free = free_places(upcoming(comps, sports, as_of), entries, waitlist)
     return waiting_to_promote(waitlist, free).select("competition_id", "waitlist_id", "rank")
 
@@ -221,7 +230,8 @@ def calendar(competitions: DataFrame, as_of) -> DataFrame:
 
 
 def event_calendar(spark: SparkSession, source_dir: str, as_of: str = "2026-12-19") -> DataFrame:
-    return calendar(state(spark, source_dir, "competitions", through=as_of), as_of)
+    cols = ["status", "end_date", "registration_deadline", "created_at"]
+    return calendar(state(spark, source_dir, "competitions", through=as_of, columns=cols), as_of)
 
 
 # -- admission and counts -------------------------------------------------------------------
@@ -229,9 +239,9 @@ def event_calendar(spark: SparkSession, source_dir: str, as_of: str = "2026-12-1
 
 def capacity_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per competition, the first ``capacity`` applicants enter and the rest wait."""
-    entries = state(spark, source_dir, "participation")
-    waitlist = state(spark, source_dir, "competition_waitlist")
-    comps = state(spark, source_dir, "competitions").where(not_cancelled(F.col("status"))).select("competition_id", "capacity")
+    entries = state(spark, source_dir, "participation", columns=["competition_id", "registered_at", "member_id"])
+    waitlist = state(spark, source_dir, "competition_waitlist", columns=["competition_id", "added_at", "member_id"])
+    comps = state(spark, source_dir, "competitions", columns=["status", "capacity"]).where(not_cancelled(F.col("status"))).select("competition_id", "capacity")
     applicants = entries.select(
         "competition_id", F.col("registered_at").alias("_t"), F.lit("entry").alias("kind"),
         F.col("participation_id").alias("applicant_id"), "member_id",
@@ -247,8 +257,11 @@ def capacity_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-cancelled entries and waiting rows per current competition, 0 when none."""
-    comps = state(spark, source_dir, "competitions").select("competition_id")
-    e, w = entry_counts(state(spark, source_dir, "participation"), state(spark, source_dir, "competition_waitlist"))
+    comps = state(spark, source_dir, "competitions", columns=[]).select("competition_id")
+    e, w = entry_counts(
+        state(spark, source_dir, "participation", columns=["competition_id", "status"]),
+        state(spark, source_dir, "competition_waitlist", columns=["competition_id", "status"]),
+    )
     return (
         comps.join(e, "competition_id", "left").join(w, "competition_id", "left").fillna(0, ["entries", "waiting"])
         .select("competition_id", F.col("entries").cast("long"), F.col("waiting").cast("long"))
@@ -257,7 +270,7 @@ def status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_exact(spark: SparkSession, source_dir: str, rate: float = 0.1) -> DataFrame:
     """Exactly ``max(1, floor(c * rate))`` registered entries per competition by keyed draw."""
-    entries = state(spark, source_dir, "participation").where(code(F.col("status")) == "registered")
+    entries = state(spark, source_dir, "participation", columns=["competition_id", "status"]).where(code(F.col("status")) == "registered")
     counts = entries.groupBy("competition_id").agg(F.count(F.lit(1)).alias("_c"))
     ranked = number_rows(
         entries.select("competition_id", "participation_id").withColumn("_u", draw("exact", F.col("participation_id"))),
@@ -287,10 +300,12 @@ def rank_within(rows: DataFrame) -> DataFrame:
 
 
 def rank_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    res = state(spark, source_dir, "results")
-    part = state(spark, source_dir, "participation").select(F.col("participation_id").alias("result_id"), "competition_id")
+    res = state(spark, source_dir, "results", columns=["score", "time_seconds"])
+    part = state(spark, source_dir, "participation", columns=["competition_id"]).select(
+        F.col("participation_id").alias("result_id"), "competition_id")
     rows = res.join(part, "result_id", "inner")
-    rows = with_sport(rows, state(spark, source_dir, "competitions"), state(spark, source_dir, "sport_types"))
+    rows = with_sport(rows, state(spark, source_dir, "competitions", columns=["sport_type_id"]),
+                      state(spark, source_dir, "sport_types", columns=["sport_type_name"]))
     return rank_within(rows).select("result_id", "competition_id", "position")
 
 
@@ -306,9 +321,9 @@ def pending(comps: DataFrame, entries: DataFrame, results: DataFrame, as_of, lo:
 
 
 def lookback_pending(spark: SparkSession, source_dir: str, as_of: str = "2026-12-14") -> DataFrame:
-    comps = state(spark, source_dir, "competitions", before=as_of)
-    entries = state(spark, source_dir, "participation", before=as_of)
-    results = state(spark, source_dir, "results", before=as_of)
+    comps = state(spark, source_dir, "competitions", before=as_of, columns=["status", "end_date"])
+    entries = state(spark, source_dir, "participation", before=as_of, columns=["competition_id", "member_id", "status"])
+    results = state(spark, source_dir, "results", before=as_of, columns=[])
     return pending(comps, entries, results, as_of).select("participation_id", "competition_id", "member_id", "status", "end_date")
 
 

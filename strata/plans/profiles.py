@@ -15,7 +15,7 @@ from strata.sources.delivered import state_sql as _state
 
 def area_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (municipality, county): count, smallest street, mean coordinates, postal codes."""
-    a = state(spark, source_dir, "addresses")
+    a = state(spark, source_dir, "addresses", columns=["municipality_name", "county_name", "street_address", "latitude", "longitude", "postal_code"])
     return a.groupBy(F.col("municipality_name").alias("municipality"), F.col("county_name").alias("county")).agg(
         F.count(F.lit(1)).alias("addresses"),
         F.min("street_address").alias("sample_street"),
@@ -27,8 +27,9 @@ def area_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def group_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active club ids per municipality as an ascending list, with their number."""
-    clubs = state(spark, source_dir, "clubs").where(F.col("is_active") == F.lit(True))
-    addrs = state(spark, source_dir, "addresses").select("address_id", F.col("municipality_name").alias("municipality"))
+    clubs = state(spark, source_dir, "clubs", columns=["is_active", "address_id"]).where(F.col("is_active") == F.lit(True))
+    addrs = state(spark, source_dir, "addresses", columns=["municipality_name"]).select(
+        "address_id", F.col("municipality_name").alias("municipality"))
     c = clubs.join(addrs, "address_id", "inner").where(F.col("municipality").isNotNull())
     return c.groupBy("municipality").agg(
         F.sort_array(F.collect_list("club_id")).alias("club_ids"), F.count(F.lit(1)).alias("clubs")
@@ -52,7 +53,7 @@ def high_water_mark(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_n(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most recently created competitions (a global top-n)."""
-    c = state(spark, source_dir, "competitions", clean=False)
+    c = state(spark, source_dir, "competitions", clean=False, columns=["created_at", "name"])
     order = [F.col("created_at").desc_nulls_last(), F.col("competition_id").desc()]
     top = c.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "competition_id", "created_at", "name")
@@ -74,7 +75,7 @@ def cumulative(sports: DataFrame) -> DataFrame:
 
 
 def cumulative_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cumulative(state(spark, source_dir, "sport_types"))
+    return cumulative(state(spark, source_dir, "sport_types", columns=["popularity_weight"]))
 
 
 def assign_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,8 +84,8 @@ def assign_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
     The ranges table has one row per sport, a fixed small size, so it is broadcast and the
     range condition is evaluated map-side.
     """
-    ranges = cumulative(state(spark, source_dir, "sport_types"))
-    members = state(spark, source_dir, "members", clean=False).select("member_id")
+    ranges = cumulative(state(spark, source_dir, "sport_types", columns=["popularity_weight"]))
+    members = state(spark, source_dir, "members", clean=False, columns=[]).select("member_id")
     total = ranges.agg(F.max("total").alias("t")).first()["t"] or 0.0
     x = members.withColumn("_x", draw("sport", F.col("member_id")) * F.lit(float(total)))
     r = F.broadcast(ranges.select("sport_type_id", "range_start", "range_end"))
@@ -94,7 +95,7 @@ def assign_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seasonal_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Popularity times season factor per sport and month 1-12."""
-    s = state(spark, source_dir, "sport_types")
+    s = state(spark, source_dir, "sport_types", columns=["season_peak", "is_outdoor", "popularity_weight"])
     months = s.select("sport_type_id", F.lower("season_peak").alias("_season"), "is_outdoor", "popularity_weight",
                       F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
     m = F.col("month")

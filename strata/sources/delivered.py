@@ -66,12 +66,17 @@ def current_state(
     through: str | _dt.date | None = None,
     clean: bool = False,
     keep_delivery: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The latest delivered row per key, optionally among drops up to a day.
 
-    Drop-date filters reach the Parquet scan as a data filter on ``source_file``; the pick is
-    a map-side-combined aggregate (see :mod:`strata.operators.latest`).
+    The pick is a map-side-combined aggregate (see :mod:`strata.operators.latest`). Its row
+    struct hides column use from the optimizer, so callers that need only some columns name
+    them in ``columns``: the projection happens before the aggregate and reaches the scan.
     """
+    if columns is not None:
+        wanted = list(dict.fromkeys([*keys, *columns, *DELIVERY_COLUMNS]))
+        df = df.select(*wanted)
     scoped = drops_through(df, before=before, through=through)
     scoped = scoped.withColumn(DROP_DATE, drop_date(F.col("source_file")))
     state = latest_per_key(scoped, keys, [DROP_DATE, *DELIVERY_ORDER])
