@@ -522,3 +522,64 @@ ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY competition_id ORDER BY u,
                   COUNT(*) OVER (PARTITION BY competition_id) AS c FROM reg)
 SELECT competition_id, participation_id FROM ranked WHERE rn <= greatest(1, floor(c * 0.1))
 """
+
+CANCEL_REGISTRATIONS_SQL = f"""
+WITH ev AS ({_UPCOMING_1210}),
+cand AS (SELECT p.*, {_draw_sql("cancel", "p.participation_id")} AS u
+         FROM {_st("participation", "participation_id", before="2026-12-10")} p
+         WHERE lower(p.status) = 'registered'
+           AND p.competition_id IN (SELECT competition_id FROM ev WHERE start_date <= DATE '2026-12-17')),
+kept AS (SELECT * FROM cand ORDER BY u, participation_id LIMIT 50000),
+numbered AS (SELECT *, ROW_NUMBER() OVER (ORDER BY u, participation_id) AS rn, COUNT(*) OVER () AS n FROM kept)
+SELECT participation_id, competition_id, member_id, 'cancelled' AS status, TIMESTAMP '2026-12-10 12:00:00' AS status_updated_at
+FROM numbered WHERE rn <= floor(n * 0.005)
+"""
+
+_PENDING_1214 = f"""
+SELECT p.participation_id, p.competition_id, p.member_id, p.status, c.end_date, c.sport_type_id
+FROM {_st("participation", "participation_id", before="2026-12-14")} p
+JOIN {_st("competitions", "competition_id", before="2026-12-14")} c ON p.competition_id = c.competition_id
+WHERE {_NOT_CANCELLED_SQL.format(c="c.status")}
+  AND c.end_date BETWEEN DATE '2026-12-11' AND DATE '2026-12-13'
+  AND lower(p.status) IN ('checked_in', 'registered')
+  AND NOT EXISTS (SELECT 1 FROM {_st("results", "result_id", before="2026-12-14")} r WHERE r.result_id = p.participation_id)
+"""
+
+PUBLISH_RESULTS_SQL = f"""
+WITH starters AS (
+  SELECT e.*, {_TIMED_SQL} AS timed FROM ({_PENDING_1214}) e
+  LEFT JOIN {_st("sport_types", "sport_type_id", before="2026-12-14")} s ON e.sport_type_id = s.sport_type_id
+  WHERE {_draw_sql("start", "e.participation_id")} < 0.85),
+scored AS (
+  SELECT participation_id, competition_id, end_date,
+         CASE WHEN NOT timed THEN CAST(floor(16 * {_draw_sql("score", "participation_id")}) AS INTEGER) END AS score,
+         CASE WHEN timed THEN CAST(600 + floor(6600 * {_draw_sql("time", "participation_id")}) AS INTEGER) END AS time_seconds,
+         timed FROM starters)
+SELECT participation_id AS result_id, participation_id, competition_id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY competition_id ORDER BY
+            CASE WHEN timed THEN CAST(time_seconds AS BIGINT) ELSE -CAST(score AS BIGINT) END ASC NULLS LAST, participation_id) AS INTEGER) AS position,
+       score, time_seconds, date_diff('day', end_date, DATE '2026-12-14') > 7 AS is_official
+FROM scored
+"""
+
+CORRECT_RESULTS_SQL = f"""
+WITH r AS (
+  SELECT r.result_id, p.competition_id, r.score, r.time_seconds, {_TIMED_SQL} AS timed,
+         {_draw_sql("correct", "r.result_id")} < 0.02 AS corrected
+  FROM {_st("results", "result_id", before="2026-12-10")} r
+  JOIN {_st("participation", "participation_id", before="2026-12-10")} p ON r.result_id = p.participation_id
+  LEFT JOIN {_st("competitions", "competition_id", before="2026-12-10")} c ON p.competition_id = c.competition_id
+  LEFT JOIN {_st("sport_types", "sport_type_id", before="2026-12-10")} s ON c.sport_type_id = s.sport_type_id),
+fixed AS (
+  SELECT result_id, competition_id, timed, corrected,
+         CAST(CASE WHEN corrected AND score IS NOT NULL
+                   THEN greatest(0, score + CAST(floor(5 * {_draw_sql("dscore", "result_id")}) AS INTEGER) - 2) ELSE score END AS INTEGER) AS score,
+         CAST(CASE WHEN corrected AND time_seconds IS NOT NULL
+                   THEN greatest(1, time_seconds + CAST(floor(181 * {_draw_sql("dtime", "result_id")}) AS INTEGER) - 90) ELSE time_seconds END AS INTEGER) AS time_seconds
+  FROM r)
+SELECT result_id, competition_id, score, time_seconds,
+       CAST(ROW_NUMBER() OVER (PARTITION BY competition_id ORDER BY
+            CASE WHEN timed THEN CAST(time_seconds AS BIGINT) ELSE -CAST(score AS BIGINT) END ASC NULLS LAST, result_id) AS INTEGER) AS position,
+       corrected
+FROM fixed WHERE competition_id IN (SELECT competition_id FROM fixed WHERE corrected)
+"""

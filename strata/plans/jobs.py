@@ -356,3 +356,47 @@ def _noon(as_of):
     from strata.functions.dates import noon
 
     return noon(as_of)
+
+
+# -- the same queries in SQL, over the delivered tables registered as views ----------------
+
+
+def _st(table: str, key: str, **kw) -> str:
+    from strata.plans.entities import sql_columns
+    from strata.sources.delivered import state_sql
+
+    return state_sql(table, [key], sql_columns(table), **kw)
+
+
+SCORE_CANDIDATES_SQL = f"""
+WITH ad AS {_st("addresses", "address_id", before="2026-12-10")},
+ev AS (SELECT c.competition_id, c.start_date, ad.municipality_name AS e_muni, ad.county_name AS e_county
+       FROM {_st("competitions", "competition_id", before="2026-12-10")} c JOIN ad ON c.address_id = ad.address_id
+       WHERE NOT COALESCE(lower(c.status) = 'cancelled', FALSE)
+         AND c.start_date BETWEEN DATE '2026-12-10' AND DATE '2026-12-24' AND ad.county_name IS NOT NULL),
+mm AS (SELECT m.member_id, m.birth_date, ad.municipality_name AS muni, ad.county_name AS county
+       FROM {_st("members", "member_id", before="2026-12-10")} m JOIN ad ON m.address_id = ad.address_id
+       WHERE ad.county_name IS NOT NULL AND EXISTS (
+         SELECT 1 FROM {_st("memberships", "membership_id", before="2026-12-10")} s
+         WHERE s.member_id = m.member_id AND lower(s.status) = 'active')),
+pairs AS (SELECT mm.*, ev.*, CAST(floor(date_diff('day', mm.birth_date, ev.start_date) / 365.25) AS INTEGER) AS age
+          FROM mm JOIN ev ON mm.county = ev.e_county)
+SELECT member_id, competition_id,
+       CASE WHEN age IS NULL THEN 0.65 WHEN age < 13 THEN 0.25 WHEN age < 19 THEN 1.25 WHEN age < 36 THEN 1.10
+            WHEN age < 56 THEN 0.90 ELSE 0.65 END
+       * CASE WHEN muni IS NOT NULL AND muni = e_muni THEN 1.35 ELSE 1.12 END AS affinity
+FROM pairs
+"""
+
+CLASSIFY_WEATHER_SQL = f"""
+WITH obs AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY weather_date, club_id ORDER BY
+                 TRY_CAST(NULLIF(regexp_extract(source_file, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2), '') AS DATE) DESC NULLS LAST,
+                 file_modified_at DESC, source_file DESC, file_row DESC) AS rn FROM club_weather_daily) WHERE rn = 1 AND weather_date IS NOT NULL),
+geo AS (SELECT c.club_id, a.municipality_name, a.county_name FROM {_st("clubs", "club_id")} c
+        LEFT JOIN {_st("addresses", "address_id")} a ON c.address_id = a.address_id)
+SELECT o.weather_date, o.club_id, o.station_id, o.avg_temp_c, o.precip_mm, o.wind_mps, o.snow_cm,
+       CASE WHEN o.precip_mm IS NULL OR o.snow_cm IS NULL THEN NULL WHEN o.precip_mm = 0 AND o.snow_cm = 0 THEN 'clear'
+            WHEN o.snow_cm > 0 THEN 'snow' WHEN o.precip_mm > 20 THEN 'heavy_rain' ELSE 'rain' END AS condition,
+       g.municipality_name, g.county_name
+FROM obs o LEFT JOIN geo g ON o.club_id = g.club_id
+"""

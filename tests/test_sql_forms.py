@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duckdb_rows, rows_of
-from strata.plans import events, memberships, members, profiles, silver
+from strata.plans import affiliations, events, jobs, memberships, members, profiles, silver
 
 CASES = [
     (events.upcoming_events, events.UPCOMING_EVENTS_SQL),
@@ -33,6 +33,19 @@ CASES = [
     (silver.payments_latest, silver.LATEST_PER_KEY_SQL),
     (silver.quality_report, silver.QUALITY_REPORT_SQL),
     (silver.cleaned_members, silver.CLEAN_STRINGS_SQL),
+    (memberships.open_memberships, memberships.OPEN_MEMBERSHIPS_SQL),
+    (memberships.renew_memberships, memberships.RENEW_MEMBERSHIPS_SQL),
+    (memberships.bill_memberships, memberships.BILL_MEMBERSHIPS_SQL),
+    (memberships.settle_invoices, memberships.SETTLE_INVOICES_SQL),
+    (memberships.retry_payments, memberships.RETRY_PAYMENTS_SQL),
+    (events.cancel_registrations, events.CANCEL_REGISTRATIONS_SQL),
+    (events.publish_results, events.PUBLISH_RESULTS_SQL),
+    (events.correct_results, events.CORRECT_RESULTS_SQL),
+    (affiliations.eligible_members, affiliations.ELIGIBLE_MEMBERS_SQL),
+    (affiliations.sample_weighted, affiliations.SAMPLE_WEIGHTED_SQL),
+    (affiliations.locality_match, affiliations.LOCALITY_MATCH_SQL),
+    (jobs.score_candidates, jobs.SCORE_CANDIDATES_SQL),
+    (jobs.classified_weather, jobs.CLASSIFY_WEATHER_SQL),
 ]
 
 
