@@ -46,6 +46,7 @@ CASES = [
     (affiliations.locality_match, affiliations.LOCALITY_MATCH_SQL),
     (jobs.score_candidates, jobs.SCORE_CANDIDATES_SQL),
     (jobs.classified_weather, jobs.CLASSIFY_WEATHER_SQL),
+    (memberships.expand_terms, memberships.EXPAND_TERMS_SQL),
 ]
 
 
