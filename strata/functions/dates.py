@@ -91,3 +91,54 @@ def noon(as_of: str | _dt.date) -> Column:
     """The instant ``as_of`` at 12:00:00 UTC."""
     d = parse_date(as_of)
     return utc_instant(_dt.datetime(d.year, d.month, d.day, 12))
+
+
+
+def ingest_times_sql(table: str, run_ts: str = "2026-12-20 00:00:00") -> str:
+    """SQL (DuckDB) of :func:`ingest_ts` per distinct ``source_file`` of ``table``.
+
+    Returns a subquery with columns ``source_file`` and ``_ingest_ts``. Spark's ``hash`` is
+    Murmur3 with seed 42 over the ten characters of the drop date: full 4-byte blocks read
+    little-endian, each trailing byte mixed as its own block, arithmetic modulo 2^32 on
+    HUGEINT. Each step is a named column, so the text stays small.
+    """
+    m = "4294967296"
+    steps = [("d", f"NULLIF(regexp_extract(source_file, '{_DATE_SEGMENT}', 2), '')")]
+    steps += [(f"b{i}", f"CAST(ascii(substr(d, {i + 1}, 1)) AS HUGEINT)") for i in range(10)]
+    blocks = ["(b0 | (b1 << 8) | (b2 << 16) | (b3 << 24))", "(b4 | (b5 << 8) | (b6 << 16) | (b7 << 24))", "b8", "b9"]
+    prev = "CAST(42 AS HUGEINT)"
+    for j, k in enumerate(blocks):
+        steps += [
+            (f"a{j}", f"({k} * 3432918353) % {m}"),
+            (f"r{j}", f"((a{j} << 15) | (a{j} >> 17)) % {m}"),
+            (f"q{j}", f"(r{j} * 461845907) % {m}"),
+            (f"x{j}", f"xor({prev}, q{j})"),
+            (f"y{j}", f"((x{j} << 13) | (x{j} >> 19)) % {m}"),
+            (f"h{j}", f"(y{j} * 5 + 3864292196) % {m}"),
+        ]
+        prev = f"h{j}"
+    steps += [
+        ("f0", f"xor({prev}, 10)"),
+        ("f1", "xor(f0, f0 >> 16)"),
+        ("f2", f"(f1 * 2246822507) % {m}"),
+        ("f3", "xor(f2, f2 >> 13)"),
+        ("f4", f"(f3 * 3266489909) % {m}"),
+        ("f5", "xor(f4, f4 >> 16)"),
+        ("signed_hash", f"CASE WHEN f5 >= 2147483648 THEN f5 - {m} ELSE f5 END"),
+        ("spread", f"CAST(abs(signed_hash) % {INGEST_SPREAD_SECONDS} AS INTEGER)"),
+        ("day", "TRY_CAST(d AS DATE)"),
+        (
+            "_ingest_ts",
+            f"CASE WHEN day IS NOT NULL AND day < DATE '{run_ts[:10]}' "
+            f"THEN CAST(day AS TIMESTAMP) + to_seconds({INGEST_BASE_SECONDS} + spread) ELSE TIMESTAMP '{run_ts}' END",
+        ),
+    ]
+    return f"(SELECT source_file, _ingest_ts FROM {chain_sql(f'(SELECT DISTINCT source_file FROM {table})', steps)})"
+
+
+def chain_sql(base: str, steps) -> str:
+    """Nest one subquery per named step so every intermediate value is computed once."""
+    q = base
+    for i, (name, expr) in enumerate(steps):
+        q = f"(SELECT *, {expr} AS {name} FROM {q} AS s{i})"
+    return q

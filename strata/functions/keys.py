@@ -39,3 +39,42 @@ def payment_id(membership: Column, attempt: Column) -> Column:
     return F.when(
         attempt.between(1, 9), membership.cast("long") * F.lit(10) + attempt.cast("long")
     ).otherwise(F.raise_error(F.lit("payment attempt outside 1-9")).cast("long"))
+
+
+# xxHash64 primes (public constants of the algorithm), for the SQL form below.
+XXH_PRIME_1 = 0x9E3779B185EBCA87
+XXH_PRIME_2 = 0xC2B2AE3D27D4EB4F
+XXH_PRIME_3 = 0x165667B19E3779F9
+XXH_PRIME_4 = 0x85EBCA77C2B2AE63
+XXH_PRIME_5 = 0x27D4EB2F165667C5
+
+
+def surrogate_sql_steps(col: str, name: str, seed: int = 42) -> list[tuple[str, str]]:
+    """Named SQL steps (DuckDB, UHUGEINT arithmetic modulo 2^64) computing :func:`surrogate` of
+    one bigint column; the last step is ``name``, a signed bigint, NULL when ``col`` is NULL.
+
+    This is xxHash64 of the 8-byte little-endian value: one 8-byte lane, then the final mix.
+    """
+    m = str(2**64)
+    p = f"{name}__"
+
+    def mul(a: str, prime: int) -> str:
+        return f"(({a}) * CAST({prime} AS UHUGEINT)) % {m}"
+
+    def rotl(a: str, r: int) -> str:
+        return f"((({a}) << {r}) | (({a}) >> {64 - r})) % {m}"
+
+    return [
+        (f"{p}in", f"CAST((CAST({col} AS HUGEINT) + {m}) % {m} AS UHUGEINT)"),
+        (f"{p}h0", f"CAST({(seed + XXH_PRIME_5 + 8) % 2**64} AS UHUGEINT)"),
+        (f"{p}k1", mul(rotl(mul(f"{p}in", XXH_PRIME_2), 31), XXH_PRIME_1)),
+        (f"{p}h1", f"xor({p}h0, {p}k1)"),
+        (f"{p}h2", f"({mul(rotl(f'{p}h1', 27), XXH_PRIME_1)} + CAST({XXH_PRIME_4} AS UHUGEINT)) % {m}"),
+        (f"{p}f1", f"xor({p}h2, {p}h2 >> 33)"),
+        (f"{p}f2", mul(f"{p}f1", XXH_PRIME_2)),
+        (f"{p}f3", f"xor({p}f2, {p}f2 >> 29)"),
+        (f"{p}f4", mul(f"{p}f3", XXH_PRIME_3)),
+        (f"{p}f5", f"xor({p}f4, {p}f4 >> 32)"),
+        (name, f"CASE WHEN {col} IS NULL THEN NULL WHEN {p}f5 >= {2**63} THEN CAST(CAST({p}f5 AS HUGEINT) - {m} AS BIGINT) "
+               f"ELSE CAST({p}f5 AS BIGINT) END"),
+    ]

@@ -221,3 +221,132 @@ CLEAN_STRINGS_SQL = "SELECT " + ", ".join(
     f"NULLIF(TRIM({n}, ' '), '') AS {n}" if t.simpleString() == "string" else n
     for n, t in MEMBERS.columns + (("source_file", MEMBERS.schema["source_file"].dataType),)
 ) + ", file_modified_at, file_row FROM members"
+
+
+def prepared_sql(name: str, run_ts: str = DEFAULT_RUN_TS, keep_order: bool = False) -> str:
+    """SQL (DuckDB) of :func:`prepared`: cleaned, renamed, hashed change rows with ``_ingest_ts``."""
+    from strata.functions.dates import ingest_times_sql
+    from strata.functions.keys import surrogate_sql_steps
+
+    e = entity(name)
+    kinds = {n: t.simpleString() for n, t in e.columns}
+    steps = []
+    key = e.business_key[0]
+    steps += surrogate_sql_steps(key, e.rk)
+    for fk, src in e.foreign_keys:
+        steps += surrogate_sql_steps(src, fk)
+    mapped = [(src, dst) for src, dst in e.mapping if src in kinds]
+    vals = [f"NULLIF(TRIM({src}, ' '), '') AS {dst}" if kinds[src] == "string" else f"{src} AS {dst}" for src, dst in mapped]
+    order = ", file_modified_at, source_file, file_row" if keep_order else ""
+    cols = [e.rk] + [fk for fk, _ in e.foreign_keys] + [dst for _, dst in mapped] + ["_ingest_ts"]
+    rows = (
+        f"SELECT d.*, i._ingest_ts FROM {name} d JOIN {ingest_times_sql(name, run_ts)} i ON d.source_file = i.source_file"
+    )
+    from strata.functions.dates import chain_sql
+
+    return f"SELECT {', '.join(cols)}{order} FROM (SELECT *, {', '.join(vals)} FROM {chain_sql(f'({rows})', steps)})"
+
+
+def history_sql(name: str, run_ts: str = DEFAULT_RUN_TS) -> str:
+    """SQL (DuckDB) of :func:`history`, written with window functions over the change rows."""
+    e = entity(name)
+    rk = e.rk
+    kinds = {n for n, _ in e.columns}
+    cols = [rk] + [fk for fk, _ in e.foreign_keys] + [dst for src, dst in e.mapping if src in kinds]
+    tracked = cols[1:]
+    w = f"(PARTITION BY {rk} ORDER BY _ingest_ts)"
+    differs = " OR ".join(f"{c} IS DISTINCT FROM LAG({c}) OVER {w}" for c in tracked)
+    return f"""
+WITH prep AS ({prepared_sql(name, run_ts, keep_order=True)}),
+one AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY {rk}, _ingest_ts
+        ORDER BY file_modified_at DESC, source_file DESC, file_row DESC) AS _rn FROM prep) WHERE _rn = 1),
+flagged AS (SELECT *, CASE WHEN LAG(_ingest_ts) OVER {w} IS NULL OR {differs} THEN 1 ELSE 0 END AS _opens FROM one),
+versioned AS (SELECT *, SUM(_opens) OVER (PARTITION BY {rk} ORDER BY _ingest_ts ROWS UNBOUNDED PRECEDING) AS _v FROM flagged),
+spans AS (SELECT *, MAX(_ingest_ts) OVER (PARTITION BY {rk}, _v) AS _last FROM versioned)
+SELECT {', '.join(cols)}, _last AS _ingest_ts, _ingest_ts AS __START_AT,
+       LEAD(_ingest_ts) OVER (PARTITION BY {rk} ORDER BY _ingest_ts) AS __END_AT
+FROM spans WHERE _opens = 1
+"""
+
+
+def current_view_sql(name: str) -> str:
+    e = entity(name)
+    cols = ", ".join(e.surrogate_columns + [f"{src} AS {dst}" for src, dst in e.gold if src != "RES_Position_No"])
+    return f"SELECT {cols} FROM ({history_sql(name)}) h WHERE __END_AT IS NULL"
+
+
+SCD2_HISTORY_SQL = history_sql("members")
+
+CURRENT_VIEW_SQL = current_view_sql("members")
+
+HISTORY_AS_OF_SQL = f"""
+SELECT MEM_Member_Id AS member_id, MEM_LastName_Name AS last_name, MEM_Address_Id AS address_id, MEM_Email_Desc AS email,
+       MEM_Phone_Desc AS phone, __START_AT AS valid_from
+FROM ({SCD2_HISTORY_SQL}) h
+WHERE __START_AT <= TIMESTAMP '2026-11-15 00:00:00' AND (__END_AT IS NULL OR TIMESTAMP '2026-11-15 00:00:00' < __END_AT)
+"""
+
+
+def _ingested(name: str) -> str:
+    from strata.functions.dates import ingest_times_sql
+
+    return f"(SELECT d.*, i._ingest_ts FROM {name} d JOIN {ingest_times_sql(name)} i ON d.source_file = i.source_file)"
+
+
+POINT_IN_TIME_LOOKUP_SQL = f"""
+WITH l AS (SELECT participation_id, _ingest_ts, member_id FROM (
+             SELECT *, ROW_NUMBER() OVER (PARTITION BY participation_id, _ingest_ts
+                    ORDER BY file_modified_at DESC, source_file DESC, file_row DESC) AS rn FROM {_ingested("participation")}) WHERE rn = 1),
+h AS ({SCD2_HISTORY_SQL})
+SELECT l.participation_id, l._ingest_ts, l.member_id, h.MEM_Rk, h.__START_AT AS member_valid_from,
+       h.MEM_LastName_Name AS last_name, h.MEM_Address_Id AS address_id
+FROM l LEFT JOIN h ON l.member_id = h.MEM_Member_Id AND h.__START_AT <= l._ingest_ts
+                   AND (h.__END_AT IS NULL OR l._ingest_ts < h.__END_AT)
+"""
+
+PREPARE_CHANGES_SQL = prepared_sql("members")
+
+INGEST_METADATA_SQL = f"""
+SELECT participation_id, source_file, file_row, _ingest_ts, CAST(_ingest_ts AS DATE) AS _ingest_date, source_file AS _source_file
+FROM {_ingested("participation")} p
+"""
+
+
+def _surrogate_keys_sql() -> str:
+    from strata.functions.dates import chain_sql
+    from strata.functions.keys import surrogate_sql_steps
+
+    steps = []
+    for col, name in [("participation_id", "PART_Rk"), ("competition_id", "PART_COMP_Rk"), ("member_id", "PART_MEM_Rk"), ("club_id", "PART_CLB_Rk")]:
+        steps += surrogate_sql_steps(col, name)
+    return (
+        "SELECT participation_id, competition_id, member_id, club_id, PART_Rk, PART_COMP_Rk, PART_MEM_Rk, PART_CLB_Rk FROM ("
+        f"SELECT * FROM {chain_sql('(SELECT DISTINCT participation_id, competition_id, member_id, club_id FROM participation)', steps)})"
+    )
+
+
+SURROGATE_KEYS_SQL = _surrogate_keys_sql()
+
+
+def bronze_first_sql(name: str, keys: list[str]) -> str:
+    """SQL (DuckDB) of the first-arrival bronze table: one row per key, ingest columns added."""
+    e = entity(name)
+    src = ", ".join(e.source_columns)
+    return f"""
+SELECT {src}, _ingest_ts, CAST(_ingest_ts AS DATE) AS _ingest_date, source_file AS _source_file FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY {', '.join(keys)} ORDER BY file_modified_at, source_file, file_row) AS rn
+  FROM {_ingested(name)}) WHERE rn = 1
+"""
+
+
+DEDUP_FIRST_SQL = bronze_first_sql("competitions", ["competition_id"])
+
+CLUB_WEATHER_DAILY_BRONZE_SQL = bronze_first_sql("club_weather_daily", ["weather_date", "club_id"])
+
+DEDUP_DAILY_SQL = f"""
+SELECT {', '.join(MEMBERS.source_columns)}, _ingest_ts, _ingest_date, source_file AS _source_file FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY member_id, _ingest_date ORDER BY file_modified_at DESC, source_file DESC, file_row DESC) AS rn
+  FROM (SELECT *, CAST(_ingest_ts AS DATE) AS _ingest_date FROM {_ingested("members")})) WHERE rn = 1
+"""
+
+FLOW_HISTORY_SQL = {e.name: history_sql(e.name) for e in SILVER_ENTITIES}

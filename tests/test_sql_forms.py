@@ -47,9 +47,21 @@ CASES = [
     (jobs.score_candidates, jobs.SCORE_CANDIDATES_SQL),
     (jobs.classified_weather, jobs.CLASSIFY_WEATHER_SQL),
     (memberships.expand_terms, memberships.EXPAND_TERMS_SQL),
+    (silver.members_history, silver.SCD2_HISTORY_SQL),
+    (silver.members_current, silver.CURRENT_VIEW_SQL),
+    (silver.members_as_of, silver.HISTORY_AS_OF_SQL),
+    (silver.entries_with_member_version, silver.POINT_IN_TIME_LOOKUP_SQL),
+    (silver.members_prepared, silver.PREPARE_CHANGES_SQL),
+    (silver.participation_ingest, silver.INGEST_METADATA_SQL),
+    (silver.participation_surrogates, silver.SURROGATE_KEYS_SQL),
 ]
 
 
+@pytest.mark.parametrize("name", sorted(silver.FLOW_HISTORY_SQL))
+def test_entity_history_matches_sql(spark, sf001, name):
+    assert_same_rows(rows_of(silver.history(spark, sf001, name)), duckdb_rows(silver.FLOW_HISTORY_SQL[name], sf001))
+
+
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, sf001, query, sql):
     assert_same_rows(rows_of(query(spark, sf001)), duckdb_rows(sql, sf001))
@@ -59,3 +71,19 @@ def test_query_matches_sql(spark, sf001, query, sql):
 def test_query_matches_sql_on_odd_rows(spark, odd, query, sql):
     """The odd copy holds NULLs, repeated rows and repeated keys."""
     assert_same_rows(rows_of(query(spark, odd)), duckdb_rows(sql, odd))
+
+
+def test_bronze_modes_match_sql(spark, sf001):
+    from strata.operators.latest import first_per_key
+    from strata.plans.catalog import bronze_rows
+    from strata.plans.entities import COMPETITIONS, CLUB_WEATHER_DAILY, MEMBERS
+    from strata.streaming.bronze import ARRIVAL_ORDER, latest_per_day
+
+    ingest = ["_ingest_ts", "_ingest_date", "_source_file"]
+    first = first_per_key(bronze_rows(spark, sf001, "competitions"), ["competition_id"], list(ARRIVAL_ORDER))
+    assert_same_rows(rows_of(first.select(*COMPETITIONS.source_columns, *ingest)), duckdb_rows(silver.DEDUP_FIRST_SQL, sf001))
+    weather = first_per_key(bronze_rows(spark, sf001, "club_weather_daily"), ["weather_date", "club_id"], list(ARRIVAL_ORDER))
+    assert_same_rows(rows_of(weather.select(*CLUB_WEATHER_DAILY.source_columns, *ingest)),
+                     duckdb_rows(silver.CLUB_WEATHER_DAILY_BRONZE_SQL, sf001))
+    daily = latest_per_day(bronze_rows(spark, sf001, "members"), ["member_id"])
+    assert_same_rows(rows_of(daily.select(*MEMBERS.source_columns, *ingest)), duckdb_rows(silver.DEDUP_DAILY_SQL, sf001))
