@@ -180,9 +180,20 @@ def cancel_registrations(spark: SparkSession, source_dir: str, as_of: str = "202
     return out.select("participation_id", "competition_id", "member_id", "status", "status_updated_at")
 
 
-def waitlist_day(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10"):
-    """Cancellations, then promotions into the freed places: ``(entries, waitlist, changes, promoted)``."""
-    comps, sports, entries, waitlist = _event_states(spark, source_dir, as_of)
+def event_inputs(spark: SparkSession, source_dir: str, as_of: str) -> dict[str, DataFrame]:
+    """The states the entry and result jobs start from (drops before ``as_of``)."""
+    names = ("competitions", "sport_types", "participation", "competition_waitlist", "results")
+    return {n: state(spark, source_dir, n, before=as_of) for n in names}
+
+
+def waitlist_day(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10", inputs=None):
+    """Cancellations, then promotions into the freed places.
+
+    Returns ``(entries, waitlist, changes, promoted, cancelled, promoted waitlist rows)``.
+    """
+    inputs = inputs or event_inputs(spark, source_dir, as_of)
+    comps, sports = inputs["competitions"], inputs["sport_types"]
+    entries, waitlist = inputs["participation"], inputs["competition_waitlist"]
     events = upcoming(comps, sports, as_of)
     cancelled = cancellations(entries, events, as_of)
     entries1 = replace_rows(entries, cancelled.select(*entries.columns), ["participation_id"])
@@ -379,12 +390,10 @@ def correct_results(spark: SparkSession, source_dir: str, as_of: str = "2026-12-
     return correct(rows).select("result_id", "competition_id", "score", "time_seconds", "position", "corrected")
 
 
-def results_day(spark: SparkSession, source_dir: str, as_of: str = "2026-12-14"):
+def results_day(spark: SparkSession, source_dir: str, as_of: str = "2026-12-14", inputs=None):
     """Publish, then correct on the state including the new rows: ``(state, changes)``."""
-    comps = state(spark, source_dir, "competitions", before=as_of)
-    sports = state(spark, source_dir, "sport_types", before=as_of)
-    entries = state(spark, source_dir, "participation", before=as_of)
-    results = state(spark, source_dir, "results", before=as_of)
+    inputs = inputs or event_inputs(spark, source_dir, as_of)
+    comps, sports, entries, results = (inputs[n] for n in ("competitions", "sport_types", "participation", "results"))
     published = publish(comps, sports, entries, results, as_of)
     stamp = noon(as_of)
     new_rows = published.withColumns({"notes": F.lit(None).cast("string"), "recorded_at": stamp, "corrected_at": F.lit(None).cast("timestamp")})

@@ -38,6 +38,19 @@ def _run(spark: SparkSession, name: str, run_dir: str | None) -> str:
     return run_dir or new_run_dir(spark, name)
 
 
+def materialize(inputs: dict[str, DataFrame], run: str) -> dict[str, DataFrame]:
+    """Write each starting state once under ``<run>/inputs/`` and read it back.
+
+    Every step of a job then reads the written state instead of re-aggregating the delivered
+    history, and the lineage is cut in the shared folder, so a lost executor recomputes
+    from these files.
+    """
+    out = {}
+    for name, df in inputs.items():
+        out[name] = write_table(df, f"{run}/inputs/{name}")
+    return out
+
+
 def apply_changes(
     spark: SparkSession,
     run: str,
@@ -50,12 +63,21 @@ def apply_changes(
     owner: str | None = None,
     full_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Write changes, export their full rows and the new state; return the changes read back."""
+    """Write changes, export their full rows and the new state; return the changes read back.
+
+    The changes are persisted while the job runs: the full rows and the new state are built
+    on the same plan, so the cache serves them instead of a second evaluation. A lost cached
+    block is recomputed, and gives the same rows because every decision is deterministic.
+    """
     day = parse_date(day).isoformat()
-    written = write_table(changes, f"{run}/changes/{table}/{day}" + (f"/{owner}" if owner else ""))
-    rows = full_rows if full_rows is not None else written
-    rows = rows.select(*before.columns)
-    export_landing(rows, f"{run}/landing", table, day, owner)
+    changes = changes.persist()
+    try:
+        written = write_table(changes, f"{run}/changes/{table}/{day}" + (f"/{owner}" if owner else ""))
+        rows = full_rows if full_rows is not None else written
+        rows = rows.select(*before.columns)
+        export_landing(rows, f"{run}/landing", table, day, owner)
+    finally:
+        changes.unpersist()
     exported = spark.read.parquet(f"{run}/landing/{table}/{day}" + (f"/{owner}" if owner else ""))
     write_table(replace_rows(before, exported.select(*before.columns), key), f"{run}/state/{table}/{day}")
     return written
@@ -77,8 +99,9 @@ def _full(before: DataFrame, changed: DataFrame, key: str, stamp_cols: dict | No
 def memberships_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-12-19", run_dir: str | None = None) -> DataFrame:
     """Expire, open and renew memberships for ``as_of``; export the changes."""
     run = _run(spark, "memberships_daily", run_dir)
-    before = state(spark, source_dir, "memberships", before=as_of)
-    new_state, changes = ms.memberships_day(spark, source_dir, as_of)
+    inputs = materialize(ms.memberships_inputs(spark, source_dir, as_of), run)
+    before = inputs["memberships"]
+    new_state, changes = ms.memberships_day(spark, source_dir, as_of, inputs)
     full = new_state.join(changes.select("membership_id"), "membership_id", "left_semi")
     return apply_changes(spark, run, "memberships", ["membership_id"], before, changes, as_of, full_rows=full)
 
@@ -86,8 +109,9 @@ def memberships_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-1
 def payments_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-12-19", run_dir: str | None = None) -> DataFrame:
     """Bill, settle and retry payments for ``as_of``; export the changes."""
     run = _run(spark, "payments_daily", run_dir)
-    before = state(spark, source_dir, "membership_payments", before=as_of)
-    new_state, changes = ms.payments_day(spark, source_dir, as_of)
+    inputs = materialize(ms.payments_inputs(spark, source_dir, as_of), run)
+    before = inputs["membership_payments"]
+    new_state, changes = ms.payments_day(spark, source_dir, as_of, inputs)
     full = new_state.join(changes.select("payment_id"), "payment_id", "left_semi")
     return apply_changes(spark, run, "membership_payments", ["payment_id"], before, changes, as_of, full_rows=full)
 
@@ -189,8 +213,9 @@ def allocate_member_ids(spark: SparkSession, source_dir: str, day: str = "2026-1
 
 def affiliations_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-12-19", run_dir: str | None = None) -> DataFrame:
     run = _run(spark, "affiliations_daily", run_dir)
-    before = state(spark, source_dir, "affiliations", before=as_of)
-    new_state, changes = aff.affiliations_day(spark, source_dir, as_of)
+    inputs = materialize(aff.affiliations_inputs(spark, source_dir, as_of), run)
+    before = inputs["affiliations"]
+    new_state, changes = aff.affiliations_day(spark, source_dir, as_of, inputs)
     full = new_state.join(changes.select("affiliation_id"), "affiliation_id", "left_semi")
     return apply_changes(spark, run, "affiliations", ["affiliation_id"], before, changes, as_of, full_rows=full)
 
@@ -243,7 +268,8 @@ def promote_waitlist(spark: SparkSession, source_dir: str, as_of: str = "2026-12
 def waitlist_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10", run_dir: str | None = None) -> DataFrame:
     """Cancellations, then promotions into the freed places; export both tables' changes."""
     run = _run(spark, "waitlist_daily", run_dir)
-    entries2, waitlist2, changes, promoted, cancelled, wl_changed = ev.waitlist_day(spark, source_dir, as_of)
+    inputs = materialize(ev.event_inputs(spark, source_dir, as_of), run)
+    entries2, waitlist2, changes, promoted, cancelled, wl_changed = ev.waitlist_day(spark, source_dir, as_of, inputs)
     written = write_table(changes, f"{run}/changes/waitlist_daily/{as_of}")
     cols = entries2.columns
     export_landing(entries2.join(cancelled.select("participation_id"), "participation_id", "left_semi"), f"{run}/landing", "participation", as_of)
@@ -280,8 +306,9 @@ def correct_results(spark: SparkSession, source_dir: str, as_of: str = "2026-12-
 
 def results_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-12-14", run_dir: str | None = None) -> DataFrame:
     run = _run(spark, "results_daily", run_dir)
-    before = state(spark, source_dir, "results", before=as_of)
-    new_state, changes = ev.results_day(spark, source_dir, as_of)
+    inputs = materialize(ev.event_inputs(spark, source_dir, as_of), run)
+    before = inputs["results"]
+    new_state, changes = ev.results_day(spark, source_dir, as_of, inputs)
     full = new_state.join(changes.select("result_id"), "result_id", "left_semi")
     return apply_changes(spark, run, "results", ["result_id"], before, changes, as_of, full_rows=full)
 
