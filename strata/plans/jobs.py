@@ -427,3 +427,75 @@ SELECT o.weather_date, o.club_id, o.station_id, o.avg_temp_c, o.precip_mm, o.win
        g.municipality_name, g.county_name
 FROM obs o LEFT JOIN geo g ON o.club_id = g.club_id
 """
+
+_MS_COLS = [n for n, _ in entity("memberships").columns]
+_DROP_DAY_SQL = "TRY_CAST(NULLIF(regexp_extract(source_file, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 2), '') AS DATE)"
+
+
+def _drop_rows_sql(table: str, key: str, day: str, cols: list[str], clean_kinds: dict | None = None) -> str:
+    sel = ", ".join(
+        f"NULLIF(TRIM({c}, ' '), '') AS {c}" if clean_kinds and clean_kinds.get(c) == "string" else c for c in cols
+    )
+    return (
+        f"(SELECT {sel} FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY file_modified_at DESC, source_file DESC, "
+        f"file_row DESC) AS rn FROM {table} WHERE {_DROP_DAY_SQL} = DATE '{day}') WHERE rn = 1)"
+    )
+
+
+UPSERT_SQL = f"""
+WITH t AS {_st("memberships", "membership_id", before="2026-12-01", clean=False)},
+s AS {_drop_rows_sql("memberships", "membership_id", "2026-12-01", _MS_COLS)}
+SELECT {', '.join(_MS_COLS)} FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.membership_id = t.membership_id)
+UNION ALL SELECT {', '.join(_MS_COLS)} FROM s
+"""
+
+ALLOCATE_IDS_SQL = f"""
+WITH m AS {_st("members", "member_id", clean=False)},
+hi AS (SELECT COALESCE(MAX(member_id), 0) AS start FROM m WHERE created_at < DATE '2026-12-19')
+SELECT member_id AS original_member_id, greatest(0, (SELECT start FROM hi)) + ROW_NUMBER() OVER (ORDER BY member_id) AS member_id
+FROM m WHERE created_at = DATE '2026-12-19'
+"""
+
+_MEM_KINDS = {n: t.simpleString() for n, t in entity("members").columns}
+_MEM_COLS = list(_MEM_KINDS)
+
+MEMBERS_DAILY_SQL = f"""
+WITH st AS {_st("members", "member_id", before="2026-12-01")},
+p AS {_drop_rows_sql("members", "member_id", "2026-12-01", _MEM_COLS, _MEM_KINDS)}
+SELECT p.*, CASE WHEN st.member_id IS NULL THEN 'insert' ELSE 'update' END AS change_kind
+FROM p LEFT JOIN st ON p.member_id = st.member_id
+WHERE st.member_id IS NULL OR {' OR '.join(f'p.{c} IS DISTINCT FROM st.{c}' for c in _MEM_COLS if c != 'member_id')}
+"""
+
+PROMOTE_WAITLIST_SQL = f"""
+WITH chosen AS ({ev.TOP_K_VARIABLE_SQL}),
+w AS {_st("competition_waitlist", "waitlist_id", before="2026-12-10")},
+hi AS (SELECT COALESCE(MAX(participation_id), 0) AS m FROM participation WHERE {_DROP_DAY_SQL} < DATE '2026-12-10')
+SELECT c.waitlist_id, (SELECT m FROM hi) + ROW_NUMBER() OVER (ORDER BY c.competition_id, c.rank) AS participation_id,
+       c.competition_id, w.member_id, w.club_id, TIMESTAMP '2026-12-10 12:00:00' AS registered_at, 'registered' AS status,
+       'waitlist_promo' AS source, CAST(NULL AS INTEGER) AS bib_number
+FROM chosen c JOIN w ON c.waitlist_id = w.waitlist_id
+"""
+
+OPEN_AFFILIATIONS_SQL = f"""
+SELECT member_id AS affiliation_id, member_id, club_id, DATE '2026-12-19' AS start_date, CAST(NULL AS DATE) AS end_date,
+       'new_member' AS reason
+FROM ({aff.LOCALITY_MATCH_SQL}) l
+"""
+
+
+def _hard_checks_sql() -> str:
+    from strata.plans.entities import SILVER_ENTITIES
+
+    return " UNION ALL ".join(
+        f"SELECT '{e.name}' AS entity, '{e.silver_key[0]} not null' AS rule, COUNT(*) FILTER (WHERE {e.business_key[0]} IS NULL) AS violations FROM {e.name}"
+        for e in SILVER_ENTITIES
+    )
+
+
+HARD_CHECKS_SQL = _hard_checks_sql()
+
+SNAPSHOT_EXPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, DATE '2026-12-20' AS snapshot_date, COUNT(*) AS rows FROM {_st(n, ', '.join(SNAPSHOT_KEYS[n]))} s"
+    for n in DELIVERED_TABLES
+)

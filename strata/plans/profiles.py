@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.draws import draw
+from strata.functions.draws import draw_sql as _draw_sql
 from strata.plans.catalog import delivered, state
 from strata.plans.entities import SILVER_ENTITIES, entity
 from strata.plans.rules import outdoor_factor, season_factor
@@ -164,3 +165,10 @@ SELECT s.sport_type_id, CAST(m.month AS INTEGER) AS month,
               ELSE 1.0 END AS weight
 FROM {_SPORTS} s CROSS JOIN (SELECT range AS month FROM range(1, 13)) m
 """
+
+ASSIGN_WEIGHTED_SQL = f"""
+WITH r AS ({CUMULATIVE_WEIGHTS_SQL}),
+m AS (SELECT member_id, {_draw_sql("sport", "member_id")} * (SELECT MAX(total) FROM r) AS x
+      FROM {_state("members", ["member_id"], _cols("members"), clean=False)} s)
+SELECT m.member_id, r.sport_type_id FROM m JOIN r ON m.x >= r.range_start AND m.x < r.range_end
+"""

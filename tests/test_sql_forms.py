@@ -54,6 +54,14 @@ CASES = [
     (silver.members_prepared, silver.PREPARE_CHANGES_SQL),
     (silver.participation_ingest, silver.INGEST_METADATA_SQL),
     (silver.participation_surrogates, silver.SURROGATE_KEYS_SQL),
+    (jobs.memberships_upsert, jobs.UPSERT_SQL),
+    (jobs.allocate_member_ids, jobs.ALLOCATE_IDS_SQL),
+    (jobs.members_daily, jobs.MEMBERS_DAILY_SQL),
+    (jobs.promote_waitlist, jobs.PROMOTE_WAITLIST_SQL),
+    (jobs.open_affiliations, jobs.OPEN_AFFILIATIONS_SQL),
+    (silver.hard_checks, jobs.HARD_CHECKS_SQL),
+    (jobs.snapshot_export, jobs.SNAPSHOT_EXPORT_SQL),
+    (profiles.assign_weighted, profiles.ASSIGN_WEIGHTED_SQL),
 ]
 
 
