@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duckdb_rows, rows_of
-from strata.plans import affiliations, events, jobs, memberships, members, profiles, silver
+from strata.plans import affiliations, events, jobs, memberships, members, profiles, reports, silver
 
 CASES = [
     (events.upcoming_events, events.UPCOMING_EVENTS_SQL),
@@ -62,6 +62,9 @@ CASES = [
     (silver.hard_checks, jobs.HARD_CHECKS_SQL),
     (jobs.snapshot_export, jobs.SNAPSHOT_EXPORT_SQL),
     (profiles.assign_weighted, profiles.ASSIGN_WEIGHTED_SQL),
+    (reports.membership_revenue, reports.MEMBERSHIP_REVENUE_SQL),
+    (reports.club_rosters, reports.CLUB_ROSTERS_SQL),
+    (reports.podiums, reports.PODIUMS_SQL),
 ]
 
 
