@@ -247,7 +247,9 @@ def cancel_registrations(spark: SparkSession, source_dir: str, as_of: str = "202
 def promote_waitlist(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10", run_dir: str | None = None) -> DataFrame:
     """Promotions: new entries and promoted waitlist rows, exported under owner waitlist_promo."""
     run = _run(spark, "promote_waitlist", run_dir)
-    comps, sports, entries, waitlist = ev._event_states(spark, source_dir, as_of)
+    inputs = materialize({k: v for k, v in ev.event_inputs(spark, source_dir, as_of).items() if k != "results"}, run)
+    comps, sports = inputs["competitions"], inputs["sport_types"]
+    entries, waitlist = inputs["participation"], inputs["competition_waitlist"]
     after_id = ev.max_id_before(spark, source_dir, "participation", "participation_id", as_of)
     free = ev.free_places(ev.upcoming(comps, sports, as_of), entries, waitlist)
     chosen = ev.waiting_to_promote(waitlist, free)
