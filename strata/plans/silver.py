@@ -350,3 +350,10 @@ SELECT {', '.join(MEMBERS.source_columns)}, _ingest_ts, _ingest_date, source_fil
 """
 
 FLOW_HISTORY_SQL = {e.name: history_sql(e.name) for e in SILVER_ENTITIES}
+
+FULL_REFRESH_SQL = " UNION ALL ".join(
+    [f"SELECT 'bronze' AS layer, '{e.name}' AS dataset, COUNT(*) AS rows FROM {e.name}" for e in SILVER_ENTITIES]
+    + ["SELECT 'bronze', 'club_weather_daily', COUNT(*) FROM (SELECT DISTINCT weather_date, club_id FROM club_weather_daily)"]
+    + [f"SELECT 'silver', '{e.name}', COUNT(*) FROM ({history_sql(e.name)})" for e in SILVER_ENTITIES]
+    + [f"SELECT 'gold', '{e.name}', COUNT(*) FROM ({history_sql(e.name)}) WHERE __END_AT IS NULL" for e in SILVER_ENTITIES]
+)
