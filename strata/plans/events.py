@@ -592,3 +592,28 @@ SELECT result_id, competition_id, score, time_seconds,
        corrected
 FROM fixed WHERE competition_id IN (SELECT competition_id FROM fixed WHERE corrected)
 """
+
+WAITLIST_DAILY_SQL = f"""
+WITH ev AS ({_UPCOMING_1210}),
+cancelled AS ({CANCEL_REGISTRATIONS_SQL}),
+e AS {_st("participation", "participation_id", before="2026-12-10")},
+w AS {_st("competition_waitlist", "waitlist_id", before="2026-12-10")},
+e1 AS (SELECT competition_id, CASE WHEN participation_id IN (SELECT participation_id FROM cancelled) THEN 'cancelled'
+                                   ELSE status END AS status FROM e),
+cnt AS (SELECT competition_id, COUNT(*) AS n FROM e1 WHERE {_NOT_CANCELLED_SQL.format(c="status")} GROUP BY 1),
+wc AS (SELECT competition_id, COUNT(*) AS n FROM w WHERE lower(status) = 'waiting' GROUP BY 1),
+free AS (SELECT ev.competition_id, ev.capacity - COALESCE(cnt.n, 0) AS free_places
+         FROM ev LEFT JOIN cnt USING (competition_id) LEFT JOIN wc USING (competition_id)
+         WHERE ev.capacity - COALESCE(cnt.n, 0) > 0 AND COALESCE(wc.n, 0) > 0),
+ranked AS (SELECT w.*, f.free_places,
+                  ROW_NUMBER() OVER (PARTITION BY w.competition_id ORDER BY w.added_at ASC NULLS LAST, w.waitlist_id) AS rank
+           FROM w JOIN free f ON w.competition_id = f.competition_id WHERE lower(w.status) = 'waiting'),
+hi AS (SELECT COALESCE(MAX(participation_id), 0) AS m FROM participation
+       WHERE TRY_CAST(NULLIF(regexp_extract(source_file, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2), '') AS DATE) < DATE '2026-12-10'),
+promoted AS (SELECT *, (SELECT m FROM hi) + ROW_NUMBER() OVER (ORDER BY competition_id, rank) AS pid
+             FROM ranked WHERE rank <= free_places)
+SELECT 'participation' AS entity, participation_id AS id, competition_id, member_id, status, CAST(NULL AS BIGINT) AS linked_id
+FROM cancelled
+UNION ALL SELECT 'participation', pid, competition_id, member_id, 'registered', waitlist_id FROM promoted
+UNION ALL SELECT 'competition_waitlist', waitlist_id, competition_id, member_id, 'promoted', pid FROM promoted
+"""

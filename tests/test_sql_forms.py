@@ -65,6 +65,9 @@ CASES = [
     (reports.membership_revenue, reports.MEMBERSHIP_REVENUE_SQL),
     (reports.club_rosters, reports.CLUB_ROSTERS_SQL),
     (reports.podiums, reports.PODIUMS_SQL),
+    (jobs.memberships_daily, memberships.MEMBERSHIPS_DAILY_SQL),
+    (jobs.payments_daily, memberships.PAYMENTS_DAILY_SQL),
+    (jobs.waitlist_daily, events.WAITLIST_DAILY_SQL),
 ]
 
 
