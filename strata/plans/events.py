@@ -617,3 +617,35 @@ FROM cancelled
 UNION ALL SELECT 'participation', pid, competition_id, member_id, 'registered', waitlist_id FROM promoted
 UNION ALL SELECT 'competition_waitlist', waitlist_id, competition_id, member_id, 'promoted', pid FROM promoted
 """
+
+RESULTS_DAILY_SQL = f"""
+WITH pub AS ({PUBLISH_RESULTS_SQL}),
+old AS {_st("results", "result_id", before="2026-12-14")},
+s1 AS (SELECT result_id, score, time_seconds, is_official FROM old WHERE result_id NOT IN (SELECT result_id FROM pub)
+       UNION ALL SELECT result_id, score, time_seconds, is_official FROM pub),
+r AS (
+  SELECT s1.result_id, p.competition_id, s1.score, s1.time_seconds, s1.is_official, {_TIMED_SQL} AS timed,
+         {_draw_sql("correct", "s1.result_id")} < 0.02 AS corrected
+  FROM s1 JOIN {_st("participation", "participation_id", before="2026-12-14")} p ON s1.result_id = p.participation_id
+  LEFT JOIN {_st("competitions", "competition_id", before="2026-12-14")} c ON p.competition_id = c.competition_id
+  LEFT JOIN {_st("sport_types", "sport_type_id", before="2026-12-14")} s ON c.sport_type_id = s.sport_type_id),
+fixed AS (
+  SELECT result_id, competition_id, timed, corrected, is_official,
+         CAST(CASE WHEN corrected AND score IS NOT NULL
+                   THEN greatest(0, score + CAST(floor(5 * {_draw_sql("dscore", "result_id")}) AS INTEGER) - 2) ELSE score END AS INTEGER) AS score,
+         CAST(CASE WHEN corrected AND time_seconds IS NOT NULL
+                   THEN greatest(1, time_seconds + CAST(floor(181 * {_draw_sql("dtime", "result_id")}) AS INTEGER) - 90) ELSE time_seconds END AS INTEGER) AS time_seconds
+  FROM r),
+reranked AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY competition_id ORDER BY
+            CASE WHEN timed THEN CAST(time_seconds AS BIGINT) ELSE -CAST(score AS BIGINT) END ASC NULLS LAST, result_id) AS INTEGER) AS position
+  FROM fixed WHERE competition_id IN (SELECT competition_id FROM fixed WHERE corrected))
+SELECT p.result_id, p.competition_id, COALESCE(x.position, p.position) AS position,
+       CASE WHEN x.result_id IS NOT NULL THEN x.score ELSE p.score END AS score,
+       CASE WHEN x.result_id IS NOT NULL THEN x.time_seconds ELSE p.time_seconds END AS time_seconds,
+       p.is_official, 'published' AS change
+FROM pub p LEFT JOIN reranked x ON p.result_id = x.result_id
+UNION ALL
+SELECT result_id, competition_id, position, score, time_seconds, is_official, 'corrected'
+FROM reranked WHERE corrected AND result_id NOT IN (SELECT result_id FROM pub)
+"""

@@ -68,6 +68,7 @@ CASES = [
     (jobs.memberships_daily, memberships.MEMBERSHIPS_DAILY_SQL),
     (jobs.payments_daily, memberships.PAYMENTS_DAILY_SQL),
     (jobs.waitlist_daily, events.WAITLIST_DAILY_SQL),
+    (jobs.results_daily, events.RESULTS_DAILY_SQL),
 ]
 
 
