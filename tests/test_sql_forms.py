@@ -69,6 +69,8 @@ CASES = [
     (jobs.payments_daily, memberships.PAYMENTS_DAILY_SQL),
     (jobs.waitlist_daily, events.WAITLIST_DAILY_SQL),
     (jobs.results_daily, events.RESULTS_DAILY_SQL),
+    (affiliations.apply_transfers, affiliations.APPLY_TRANSFERS_SQL),
+    (jobs.affiliations_daily, affiliations.AFFILIATIONS_DAILY_SQL),
 ]
 
 
