@@ -411,9 +411,9 @@ mm AS (SELECT m.member_id, m.birth_date, ad.municipality_name AS muni, ad.county
 pairs AS (SELECT mm.*, ev.*, CAST(floor(date_diff('day', mm.birth_date, ev.start_date) / 365.25) AS INTEGER) AS age
           FROM mm JOIN ev ON mm.county = ev.e_county)
 SELECT member_id, competition_id,
-       CASE WHEN age IS NULL THEN 0.65 WHEN age < 13 THEN 0.25 WHEN age < 19 THEN 1.25 WHEN age < 36 THEN 1.10
-            WHEN age < 56 THEN 0.90 ELSE 0.65 END
-       * CASE WHEN muni IS NOT NULL AND muni = e_muni THEN 1.35 ELSE 1.12 END AS affinity
+       CAST(CASE WHEN age IS NULL THEN 0.65 WHEN age < 13 THEN 0.25 WHEN age < 19 THEN 1.25 WHEN age < 36 THEN 1.10
+            WHEN age < 56 THEN 0.90 ELSE 0.65 END AS DOUBLE)
+       * CAST(CASE WHEN muni IS NOT NULL AND muni = e_muni THEN 1.35 ELSE 1.12 END AS DOUBLE) AS affinity
 FROM pairs
 """
 
