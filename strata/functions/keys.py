@@ -49,11 +49,13 @@ XXH_PRIME_4 = 0x85EBCA77C2B2AE63
 XXH_PRIME_5 = 0x27D4EB2F165667C5
 
 
-def surrogate_sql_steps(col: str, name: str, seed: int = 42) -> list[tuple[str, str]]:
+def surrogate_sql_steps(col: str, name: str, seed: int | str = 42) -> list[tuple[str, str]]:
     """Named SQL steps (DuckDB, UHUGEINT arithmetic modulo 2^64) computing :func:`surrogate` of
     one bigint column; the last step is ``name``, a signed bigint, NULL when ``col`` is NULL.
 
     This is xxHash64 of the 8-byte little-endian value: one 8-byte lane, then the final mix.
+    ``seed`` may be a SQL expression: a composite key hashes its next column seeded with the
+    hash of the previous ones.
     """
     m = str(2**64)
     p = f"{name}__"
@@ -66,7 +68,8 @@ def surrogate_sql_steps(col: str, name: str, seed: int = 42) -> list[tuple[str,
 
     return [
         (f"{p}in", f"CAST((CAST({col} AS HUGEINT) + {m}) % {m} AS UHUGEINT)"),
-        (f"{p}h0", f"CAST({(seed + XXH_PRIME_5 + 8) % 2**64} AS UHUGEINT)"),
+        (f"{p}h0", f"CAST({(seed + XXH_PRIME_5 + 8) % 2**64} AS UHUGEINT)" if isinstance(seed, int)
+         else f"CAST(((CAST({seed} AS HUGEINT) + {m}) % {m} + {XXH_PRIME_5 + 8}) % {m} AS UHUGEINT)"),
         (f"{p}k1", mul(rotl(mul(f"{p}in", XXH_PRIME_2), 31), XXH_PRIME_1)),
         (f"{p}h1", f"xor({p}h0, {p}k1)"),
         (f"{p}h2", f"({mul(rotl(f'{p}h1', 27), XXH_PRIME_1)} + CAST({XXH_PRIME_4} AS UHUGEINT)) % {m}"),

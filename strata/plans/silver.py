@@ -232,7 +232,16 @@ def prepared_sql(name: str, run_ts: str = DEFAULT_RUN_TS, keep_order: bool = Fal
     kinds = {n: t.simpleString() for n, t in e.columns}
     steps = []
     key = e.business_key[0]
-    steps += surrogate_sql_steps(key, e.rk)
+    if len(e.business_key) == 1:
+        steps += surrogate_sql_steps(key, e.rk)
+    else:
+        prev = None
+        for i, k in enumerate(e.business_key):
+            part = f"{e.rk}__{i}"
+            steps += surrogate_sql_steps(k, part, 42 if prev is None else prev)
+            prev = part
+        nulls = " OR ".join(f"{k} IS NULL" for k in e.business_key)
+        steps.append((e.rk, f"CASE WHEN {nulls} THEN NULL ELSE {prev} END"))
     for fk, src in e.foreign_keys:
         steps += surrogate_sql_steps(src, fk)
     mapped = [(src, dst) for src, dst in e.mapping if src in kinds]
