@@ -39,3 +39,18 @@ def test_history_uses_two_shuffles(spark, sf001):
     text = plan_text(silver.members_history(spark, sf001))
     assert text.count("Exchange hashpartitioning") <= 2
 
+
+
+def test_numbering_spreads_a_hot_group_over_tasks(spark):
+    """A group holding a third of the rows is numbered by several tasks, not one."""
+    from pyspark.sql import functions as F
+
+    from strata.operators.numbering import number_rows
+
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 500 + 2).alias("g"), F.col("id")
+    )
+    out = number_rows(df, ["g"], ["id"], "n", partitions=8)
+    per_task = out.where("g = 1").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_task) >= 3
+    assert max(r["count"] for r in per_task) < 10000 * 0.6
