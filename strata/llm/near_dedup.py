@@ -157,6 +157,7 @@ def candidates(signs: DataFrame, least: float) -> DataFrame:
     """Pairs of nodes that are neighbours in some tree, with the share ``same`` of equal signature values."""
     keys = signs.select("node", F.posexplode("keys").alias("tree", "key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
+    shared = saved(shared, "shared-keys")
     # Tree t reads the signature from its own values on and then around, which gives every tree another order.
     cut = f"tree * {2 * DEPTH}"
     turned = F.expr(f"concat(unhex(lpad(hex(tree), 2, '0')), substring(signature, {cut} + 1), substring(signature, 1, {cut}))")

@@ -190,11 +190,12 @@ def repeated_passages(documents: DataFrame, *, min_words: int = 50) -> DataFrame
     size = min_words
     described = saved(describe(documents, size), "passage-anchors")
     # Texts of equal words are settled as a whole: the one with the smallest id stands for all.
-    firsts = described.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id"))
+    firsts = saved(described.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id")), "first-texts")
     described = described.join(firsts, "words_sha256").withColumn("copy", F.col("doc_id") > F.col("first_id"))
     anchors = saved(described.where(~F.col("copy")).select("doc_id", F.explode("anchors").alias("anchor")), "anchors")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    likely = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    shared = saved(shared.select("anchor"), "shared-anchors")
+    likely = saved(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "likely-documents")
     blocks = saved(_blocks(documents.select("doc_id", "text").join(likely, "doc_id")), "passage-blocks")
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
