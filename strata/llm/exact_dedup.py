@@ -98,7 +98,8 @@ def copies(documents: DataFrame) -> DataFrame:
     )
     # Rows equal in both columns are counted together first, so that exactly one of them is kept.
     rows = marked.where("possible").groupBy("text_sha256", "doc_id").agg(F.count(F.lit(1)).alias("n"))
-    groups = rows.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.sum("n").alias("group_size"))
+    # Read back from a table, the groups join their rows in a way that lets Spark split a large group over tasks.
+    groups = saved(rows.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.sum("n").alias("group_size")), "copy-groups")
     repeated = (
         rows.join(groups, "text_sha256")
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))))
