@@ -111,7 +111,7 @@ def robust_distances(vectors: DataFrame, *, share: float = 0.75, steps: int = 3)
     estimate = saved(median.withColumn("precision", F.lit(np.diag(np.power(FLOORS, -2.0)).ravel())), "estimate")
     for _ in range(steps):
         placed = saved(_placed(vectors.select("group", "x"), estimate), "placed")
-        near = placed.groupBy("group").agg(F.percentile_approx("distance", share).alias("limit"))
+        near = saved(placed.groupBy("group").agg(F.percentile_approx("distance", share).alias("limit")), "limits")
         core = placed.join(near, "group").where(F.col("distance") <= F.col("limit"))
         estimate = saved(_estimates(core, share), "estimate")
     return _placed(vectors, estimate)
