@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.tables import saved
+from strata.llm.tables import membership_test, saved
 from strata.llm.words import Texts, find_words, hash_runs, hash_words, lower_ascii, mix, texts
 
 TREES, DEPTH = 20, 4
@@ -179,7 +179,8 @@ def _sets(documents: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
                 sets = pa.array([s.tobytes() for s in _shingle_sets(block, shingle_words)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("node").slice(block.first, len(sets)), sets], ["node", "shingles"])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(nodes, "node")
+    rows = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
+    rows = rows.where(membership_test(nodes, "node")(F.col("node"))).join(nodes, "node")
     return rows.mapInArrow(read, "node long, shingles binary").dropDuplicates(["node"])
 
 
@@ -218,7 +219,7 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5, similarity:
     nodes = saved(nodes, "nodes")
     # A signature's share of equal values is within 0.15 of the similarity in all but one of 2,000 cases.
     pairs = saved(candidates(nodes, similarity - 0.15), "candidates")
-    members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    members = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "members")
     sets = saved(_sets(documents, members, shingle_words), "shingle-sets")
 
     # Each node's best candidate connects most groups; only pairs between groups are left to confirm then.
