@@ -31,7 +31,7 @@ from strata.plans.rules import age_affinity, SAME_COUNTY, SAME_MUNICIPALITY, wea
 from strata.functions.dates import age_on, parse_date
 from strata.session import new_run_dir
 from strata.sources.delivered import DELIVERY_ORDER, current_state, drop_date
-from strata.sources.export import export_landing, reserve_range, write_table
+from strata.sources.export import IdLedger, export_landing, read_if_present, write_table
 
 
 def _run(spark: SparkSession, name: str, run_dir: str | None) -> str:
@@ -157,13 +157,15 @@ def settle_invoices(spark: SparkSession, source_dir: str, as_of: str = "2026-12-
                    ms.settle_invoices(spark, source_dir, as_of, cap), as_of, run_dir, {"updated_at": stamp})
 
 
-def retry_payments(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10", run_dir: str | None = None) -> DataFrame:
+def retry_payments(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10", run_dir: str | None = None, cap: int | None = 2000) -> DataFrame:
+    """Retry failed payments, in the currency of the attempt before; ``cap`` bounds the candidates of a day."""
     before = state(spark, source_dir, "membership_payments", before=as_of)
     stamp = _noon(as_of)
-    return _single(spark, source_dir, "retry_payments", "membership_payments", "payment_id", before,
-                   ms.retry_payments(spark, source_dir, as_of), as_of, run_dir,
-                   {"created_at": stamp, "updated_at": stamp,
-                    "paid_at": F.when(F.col("status") == "paid", stamp)})
+    retries = ms.retry_payments(spark, source_dir, as_of, cap)
+    full = _full(before, retries, "payment_id", {"created_at": stamp, "updated_at": stamp, "paid_at": F.when(F.col("status") == "paid", stamp)})
+    failed = before.select((F.col("payment_id") + 1).alias("payment_id"), "currency")
+    full = full.drop("currency").join(failed, "payment_id", "left").select(full.columns)
+    return apply_changes(spark, _run(spark, "retry_payments", run_dir), "membership_payments", ["payment_id"], before, retries, as_of, full_rows=full)
 
 
 def memberships_upsert(spark: SparkSession, source_dir: str, day: str = "2026-12-01", run_dir: str | None = None) -> DataFrame:
@@ -186,10 +188,9 @@ def members_daily(spark: SparkSession, source_dir: str, day: str = "2026-12-01",
     before = state(spark, source_dir, "members", before=day)
     changes = mem.member_changes(spark, source_dir, day)
     written = apply_changes(spark, run, "members", ["member_id"], before, changes, day, full_rows=changes.drop("change_kind"))
-    inserts = written.where(F.col("change_kind") == "insert").agg(F.count(F.lit(1)).alias("n"), F.max("member_id").alias("hi")).first()
+    inserts = written.where(F.col("change_kind") == "insert").agg(F.count(F.lit(1)).alias("n"), F.min("member_id").alias("lo"), F.max("member_id").alias("hi")).first()
     if inserts["n"]:
-        table_max = before.agg(F.coalesce(F.max("member_id"), F.lit(0)).alias("m")).first()["m"]
-        reserve_range(spark, f"{run}/ledger", "members", day, int(inserts["n"]), int(table_max), notes="delivered member ids")
+        IdLedger(spark, f"{run}/ledger").record("members", day, inserts["lo"], inserts["hi"], inserts["n"])
     return written
 
 
@@ -202,7 +203,7 @@ def allocate_member_ids(spark: SparkSession, source_dir: str, day: str = "2026-1
     members = state(spark, source_dir, "members", clean=False)
     table_max = members.where(F.col("created_at") < F.lit(d)).agg(F.coalesce(F.max("member_id"), F.lit(0)).alias("m")).first()["m"]
     n = new.count()
-    start, _ = reserve_range(spark, f"{run}/ledger", "members", day, n, int(table_max), owner=owner, previous_end=previous_end)
+    start = IdLedger(spark, f"{run}/ledger").reserve("members", day, n, max(int(table_max), previous_end), owner or "main") - 1
     from strata.operators.changes import allocate_ids
 
     return allocate_ids(new, ["original_member_id"], start, "member_id").select("original_member_id", "member_id")
@@ -254,7 +255,7 @@ def promote_waitlist(spark: SparkSession, source_dir: str, as_of: str = "2026-12
     free = ev.free_places(ev.upcoming(comps, sports, as_of), entries, waitlist)
     chosen = ev.waiting_to_promote(waitlist, free)
     n = chosen.count()
-    start, _ = reserve_range(spark, f"{run}/ledger", "participation", as_of, n, after_id, owner="waitlist_promo")
+    start = IdLedger(spark, f"{run}/ledger").reserve("participation", as_of, n, int(after_id), "waitlist_promo") - 1
     promoted = ev.promotions(chosen, start, as_of)
     written = write_table(promoted, f"{run}/changes/participation/{as_of}/waitlist_promo")
     new_entries = written.withColumn("status_updated_at", F.col("registered_at")).select(*entries.columns)
@@ -283,7 +284,7 @@ def waitlist_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-12-1
     promo = written.where((F.col("entity") == "participation") & F.col("linked_id").isNotNull())
     agg = promo.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo")).first()
     if agg["n"]:
-        reserve_range(spark, f"{run}/ledger", "participation", as_of, int(agg["n"]), int(agg["lo"]) - 1, owner="waitlist_promo")
+        IdLedger(spark, f"{run}/ledger").reserve("participation", as_of, int(agg["n"]), int(agg["lo"]) - 1, "waitlist_promo")
     return written
 
 
@@ -335,13 +336,14 @@ def classify_weather(spark: SparkSession, source_dir: str, run_dir: str | None =
     """Upsert classified observations into the club weather table by (weather_date, club_id)."""
     run = _run(spark, "classify_weather", run_dir)
     path = f"{run}/tables/club_weather_daily"
-    new = classified_weather(spark, source_dir)
-    try:
-        target = spark.read.parquet(path)
-        merged = replace_rows(target, new, ["weather_date", "club_id"])
-        return write_table(merged, f"{run}/tables/club_weather_daily_next")
-    except Exception:
-        return write_table(new, path)
+    rows = classified_weather(spark, source_dir)
+    # Each run writes a version of its own beside the one that it reads.
+    table, version = read_if_present(spark, path), 1
+    if table is not None:
+        latest = table.agg(F.max("version")).first()[0]
+        rows = replace_rows(table.where(F.col("version") == latest).drop("version"), rows, ["weather_date", "club_id"])
+        version = latest + 1
+    return write_table(rows, f"{path}/version={version}")
 
 
 def score_candidates(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10") -> DataFrame:

@@ -70,7 +70,7 @@ def cumulative(sports: DataFrame) -> DataFrame:
     run = F.sum("weight").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return s.select(
         "sport_type_id", "weight",
-        (run - F.col("weight")).alias("range_start"), run.alias("range_end"),
+        F.coalesce(F.sum("weight").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("range_start"), run.alias("range_end"),
         F.sum("weight").over(Window.partitionBy()).alias("total"),
     )
 
@@ -147,7 +147,7 @@ LIMIT 20
 
 CUMULATIVE_WEIGHTS_SQL = f"""
 SELECT sport_type_id, popularity_weight AS weight,
-       SUM(popularity_weight) OVER (ORDER BY sport_type_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - popularity_weight AS range_start,
+       COALESCE(SUM(popularity_weight) OVER (ORDER BY sport_type_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS range_start,
        SUM(popularity_weight) OVER (ORDER BY sport_type_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS range_end,
        SUM(popularity_weight) OVER () AS total
 FROM {_SPORTS} s

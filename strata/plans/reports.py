@@ -30,6 +30,40 @@ def membership_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def renewal_rate(spark: SparkSession, source_dir: str, as_of: str = "2026-12-19") -> DataFrame:
+    """Share of the memberships ending in a month that the member renewed on that day or the next, by type."""
+    rows = state(spark, source_dir, "memberships", columns=["member_id", "membership_type", "start_date", "end_date"])
+    ended = rows.where(F.col("end_date") < F.lit(as_of).cast("date"))
+    successors = rows.select(F.col("membership_id").alias("next_id"), F.col("member_id").alias("who"), F.col("start_date").alias("begins"))
+    # Two exact dates instead of a range keep this an equality join.
+    tries = ended.select("membership_id", "member_id", F.explode(F.array("end_date", F.date_add("end_date", 1))).alias("day"))
+    follows = (F.col("member_id") == F.col("who")) & (F.col("day") == F.col("begins")) & (F.col("membership_id") != F.col("next_id"))
+    renewed = tries.join(successors, follows, "left_semi").select("membership_id").distinct().withColumn("renewed", F.lit(1))
+    kinds = ended.join(renewed, "membership_id", "left").groupBy(
+        F.trunc("end_date", "month").alias("month"), code(F.col("membership_type")).alias("membership_type")
+    )
+    counts = kinds.agg(F.count(F.lit(1)).alias("ended"), F.count("renewed").alias("renewed"))
+    return counts.withColumn("renewal_rate", F.col("renewed") / F.col("ended"))
+
+
+def attendance_by_sport(spark: SparkSession, source_dir: str, as_of: str = "2026-12-20") -> DataFrame:
+    """Entries, starts and no-shows per sport and month; an entry without a result is a no-show once results are official."""
+    events = state(spark, source_dir, "competitions", columns=["sport_type_id", "status", "start_date", "end_date"])
+    entries = state(spark, source_dir, "participation", columns=["competition_id", "status"])
+    running = [t.where(~F.coalesce(code(F.col("status")) == "cancelled", F.lit(False))).drop("status") for t in (events, entries)]
+    results = state(spark, source_dir, "results", columns=["participation_id"]).select("participation_id").distinct().withColumn("started", F.lit(1))
+    official = F.date_add("end_date", 7) < F.lit(as_of).cast("date")
+    counts = running[1].join(running[0], "competition_id").join(results, "participation_id", "left").groupBy(
+        "sport_type_id", F.trunc("start_date", "month").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count("started").alias("starts"),
+        F.count(F.when(F.col("started").isNull() & official, 1)).alias("no_shows"),
+    )
+    names = state(spark, source_dir, "sport_types", columns=["sport_type_name"]).select("sport_type_id", code(F.col("sport_type_name")).alias("sport_type_name"))
+    return counts.join(names, "sport_type_id", "left").select("sport_type_id", "month", "sport_type_name", "entries", "starts", "no_shows")
+
+
 def club_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current members per club (open affiliations) and how many hold an active membership."""
     affs = current_affiliation(state(spark, source_dir, "affiliations", columns=["member_id", "club_id", "start_date", "end_date"]))

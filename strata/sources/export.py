@@ -8,22 +8,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
-
-LEDGER_SCHEMA = StructType(
-    [
-        StructField("table_name", StringType()),
-        StructField("run_date", DateType()),
-        StructField("start_id", LongType()),
-        StructField("end_id", LongType()),
-        StructField("n_rows", LongType()),
-        StructField("notes", StringType()),
-        StructField("updated_at", TimestampType()),
-    ]
-)
-
 
 def landing_path(root: str, table: str, day, owner: str | None = None) -> str:
     day = day.isoformat() if isinstance(day, _dt.date) else str(day)
@@ -54,45 +41,51 @@ def snapshot(states: dict[str, DataFrame], root: str, day) -> list[tuple[str, in
     return counts
 
 
-def ledger_key(table: str, owner: str | None) -> str:
-    return f"{table}::{owner}" if owner else table
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` if there is nothing; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-
-
-def reserve_range(
-    spark: SparkSession,
-    ledger_dir: str,
-    table: str,
-    run_date,
-    n: int,
-    table_max: int,
-    *,
-    owner: str | None = None,
-    notes: str | None = None,
-    previous_end: int = 0,
-) -> tuple[int, int]:
-    """Reserve ids ``(start, end]`` for ``n`` new rows of ``table`` on ``run_date``.
-
-    ``start`` is the larger of the owner's previous end and the table maximum. A rerun for
-    the same table, owner and date reuses the recorded range. Allocation assumes one writer
-    at a time per table and owner; each reservation is its own ledger file.
+class IdLedger:
+    """The id ranges given to each table, one small file per table, owner and day under ``root``.
+
+    A range's place follows from whom it was given to, so a rerun finds its own range again. One
+    writer at a time may reserve ids of a table.
     """
-    key = ledger_key(table, owner)
-    d = run_date if isinstance(run_date, _dt.date) else _dt.date.fromisoformat(str(run_date))
-    ledger = read_ledger(spark, ledger_dir).where(F.col("table_name") == key)
-    same = ledger.where(F.col("run_date") == F.lit(d)).orderBy(F.col("updated_at").desc()).limit(1).collect()
-    if same:
-        return int(same[0]["start_id"]), int(same[0]["end_id"])
-    prev = ledger.agg(F.max("end_id").alias("e")).first()["e"]
-    start = max(int(prev or 0), int(previous_end), int(table_max), 0)
-    end = start + int(n)
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    row = [(key, d, start, end, int(n), notes, now)]
-    spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_dir)
-    return start, end
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def entries(self, table: str = "*", owner: str = "*", day: str = "*") -> DataFrame | None:
+        return read_if_present(self.spark, f"{self.root}/{table}/{owner}/{day}")
+
+    def record(self, table: str, day, first: int, last: int, rows: int, owner: str = "main") -> None:
+        """Write down that ``rows`` new rows of ``day`` have ids from ``first`` to ``last``."""
+        entry = self.spark.range(1).select(
+            F.lit(table).alias("table_name"), F.lit(owner).alias("owner"), F.lit(str(day)).cast("date").alias("run_date"),
+            *(F.lit(int(value)).cast("long").alias(name) for name, value in (("first_id", first), ("last_id", last), ("n_rows", rows))),
+        )
+        entry.write.mode("overwrite").parquet(f"{self.root}/{table}/{owner}/{day}")
+
+    def reserve(self, table: str, day, rows: int, above: int, owner: str = "main") -> int:
+        """The first of ``rows`` consecutive ids over ``above`` and over all that the table's ledger has given out.
+
+        The same table, owner and day get the same range again. If they now need another number of
+        rows, that is an error, because the ids after the range may be taken.
+        """
+        own = self.entries(table, owner, str(day))
+        if own is not None:
+            given = own.first()
+            if given["n_rows"] != rows:
+                raise ValueError(f"{table} of {owner} on {day}: {given['n_rows']} ids were reserved, now {rows} are needed")
+            return given["first_id"]
+        others = self.entries(table)
+        highest = others.agg(F.max("last_id")).first()[0] if others is not None else 0
+        first = max(above, highest) + 1
+        self.record(table, day, first, first + rows - 1, rows, owner)
+        return first

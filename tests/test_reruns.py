@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from strata.plans import jobs
-from strata.sources.export import read_ledger, reserve_range
+from strata.sources.export import IdLedger
 
 
 def rows(df):
@@ -33,14 +33,30 @@ def test_daily_job_rerun_is_a_noop(spark, sf001, tmp_path, job, table, kw):
     assert rows(spark.read.parquet(f"{run}/state/{table}/{day}")) == state
 
 
-def test_ledger_reuses_the_range_on_rerun(spark, tmp_path):
-    ledger = str(tmp_path / "ledger")
-    first = reserve_range(spark, ledger, "members", "2024-01-05", 3, table_max=10, previous_end=12)
-    assert first == (12, 15)
-    assert reserve_range(spark, ledger, "members", "2024-01-05", 3, table_max=10) == first
-    nxt = reserve_range(spark, ledger, "members", "2024-01-06", 2, table_max=11)
-    assert nxt == (15, 17)
-    assert read_ledger(spark, ledger).count() == 2
+def test_ledger_gives_no_id_twice(spark, tmp_path):
+    ledger = IdLedger(spark, str(tmp_path / "ledger"))
+    assert ledger.reserve("members", "2024-01-05", 3, above=12) == 13
+    assert ledger.reserve("members", "2024-01-05", 3, above=10) == 13
+    assert ledger.reserve("members", "2024-01-06", 2, above=11, owner="clubs") == 16
+    with pytest.raises(ValueError):
+        ledger.reserve("members", "2024-01-05", 4, above=12)
+    assert ledger.entries().count() == 2
+
+
+def test_unreadable_ledger_raises(spark, tmp_path):
+    folder = tmp_path / "ledger" / "members" / "main" / "2024-01-05"
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_text("not a table; made up for this test")
+    with pytest.raises(Exception):
+        IdLedger(spark, str(tmp_path / "ledger")).reserve("members", "2024-01-05", 3, above=0)
+
+
+def test_ranges_meet(spark, sf001):
+    from strata.plans.profiles import cumulative_weights
+
+    rows = cumulative_weights(spark, sf001).orderBy("sport_type_id").collect()
+    assert rows[0]["range_start"] == 0
+    assert all(a["range_end"] == b["range_start"] for a, b in zip(rows, rows[1:]))
 
 
 def test_allocated_ids_repeat_on_rerun(spark, sf001, tmp_path):
