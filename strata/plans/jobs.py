@@ -213,12 +213,11 @@ def allocate_member_ids(spark: SparkSession, source_dir: str, day: str = "2026-1
 
 
 def affiliations_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-12-19", run_dir: str | None = None) -> DataFrame:
-    run = _run(spark, "affiliations_daily", run_dir)
-    inputs = materialize(aff.affiliations_inputs(spark, source_dir, as_of), run)
-    before = inputs["affiliations"]
-    new_state, changes = aff.affiliations_day(spark, source_dir, as_of, inputs)
-    full = new_state.join(changes.select("affiliation_id"), "affiliation_id", "left_semi")
-    return apply_changes(spark, run, "affiliations", ["affiliation_id"], before, changes, as_of, full_rows=full)
+    """First affiliations of new members and transfers for ``as_of``; export the changes."""
+    before = state(spark, source_dir, "affiliations", through=as_of)
+    stamp = _noon(as_of)
+    return _single(spark, source_dir, "affiliations_daily", "affiliations", "affiliation_id", before,
+                   aff.affiliations_day(spark, source_dir, as_of), as_of, run_dir, {"created_at": stamp, "updated_at": stamp})
 
 
 def open_affiliations(spark: SparkSession, source_dir: str, as_of: str = "2026-12-19", run_dir: str | None = None) -> DataFrame:

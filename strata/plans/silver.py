@@ -21,7 +21,9 @@ from strata.operators.latest import latest_per_key
 from strata.operators.quality import expect_or_fail, not_null_rules, violation_counts
 from strata.plans.catalog import bronze_rows, delivered
 from strata.plans.entities import MEMBERS, PARTICIPATION, SILVER_ENTITIES, entity
+from strata.session import new_run_dir
 from strata.sources.delivered import DELIVERY_ORDER
+from strata.sources.export import write_table
 from strata.sources.ingest import DEFAULT_RUN_TS
 
 TIEBREAK = list(DELIVERY_ORDER)
@@ -62,9 +64,13 @@ def members_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history(spark, source_dir, "members")
 
 
-def members_current(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current member versions under business names."""
-    return gold_view(members_history(spark, source_dir), "members")
+def members_current(spark: SparkSession, source_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """Current member versions under business names, written to ``<gold_dir>/members`` in place of the last ones.
+
+    Without ``gold_dir`` the view goes to a fresh run folder.
+    """
+    view = gold_view(members_history(spark, source_dir), "members")
+    return write_table(view, f"{gold_dir or new_run_dir(spark, 'members_current')}/members")
 
 
 def members_as_of(spark: SparkSession, source_dir: str, t: str = "2026-11-15 00:00:00") -> DataFrame:

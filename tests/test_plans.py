@@ -11,8 +11,13 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def current_members(spark, source_dir):
+    """The current view before it is written."""
+    return silver.gold_view(silver.members_history(spark, source_dir), "members")
+
+
 QUERIES = [
-    silver.members_history, silver.members_current, silver.entries_with_member_version, silver.payments_latest,
+    silver.members_history, current_members, silver.entries_with_member_version, silver.payments_latest,
     events.rank_results, events.capacity_split, events.status_counts, events.free_capacity, events.lookback_pending,
     events.sample_exact, memberships.capped_batch, memberships.expand_terms, members.derive_contacts,
     profiles.area_profile, profiles.group_index, affiliations.eligible_members, affiliations.sample_weighted,

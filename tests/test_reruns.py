@@ -66,3 +66,19 @@ def test_allocated_ids_repeat_on_rerun(spark, sf001, tmp_path):
     assert a == b
     ids = [r[1] for r in a]
     assert ids == list(range(ids[0], ids[0] + len(ids)))
+
+
+def test_affiliation_day_is_its_two_parts(spark, sf001):
+    day = {tuple(r) for r in jobs.affiliations_daily(spark, sf001).collect()}
+    opened = {(*r, "new_member") for r in jobs.open_affiliations(spark, sf001).collect()}
+    moved = {(*r[:-1], f"transfer_{r[-1]}") for r in jobs.apply_transfers(spark, sf001).collect()}
+    assert opened and moved
+    assert day == opened | moved
+
+
+def test_current_view_is_written_and_replaced(spark, sf001, tmp_path):
+    from strata.plans import silver
+
+    first = silver.members_current(spark, sf001, str(tmp_path)).count()
+    silver.members_current(spark, sf001, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "members")).count() == first > 0
