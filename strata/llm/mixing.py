@@ -106,7 +106,7 @@ def balanced_sample(rows: DataFrame, group: str, *, group_rows: int = 10_000) ->
     gets more than about ``group_rows`` rows, however large a group is.
     """
     fractional = (F.col("inclusion") > _FRACTIONAL) & (F.col("inclusion") < 1 - _FRACTIONAL)
-    parts = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / group_rows).alias("parts"))
+    parts = saved(rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / group_rows).alias("parts")), "parts")
     rows = rows.join(parts, rows[group].eqNullSafe(parts[group])).drop(parts[group])
     most = rows.agg(F.max("parts")).first()[0] or 1
     rows = rows.withColumn("part", F.pmod("draw", "parts"))
@@ -134,7 +134,8 @@ def mix(documents: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), share:
     depends on ``doc_id`` and size alone, so reruns agree; repeated rows are drawn one by one.
     """
     sizes = saved(documents.select("doc_id", "source", _word_count("text").alias("size")), "sizes")
-    targets = source_targets(sizes, weights, share, most)
+    # Read back from a table of one row per source, the targets reach the documents without shuffling those.
+    targets = saved(source_targets(sizes, weights, share, most), "targets")
     rows = sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = (
