@@ -22,6 +22,8 @@ from strata.llm.tables import saved
 from strata.llm.words import Texts, Words, find_words, hash_words, texts
 
 END_ID = 0
+# White space that can begin a word, as words end at ASCII white space only.
+UNICODE_SPACES = [c.encode() for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"]
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -48,16 +50,30 @@ def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(start - total + length, length) + np.arange(total[-1] if len(total) else 0)
 
 
+def _begins_with(data: np.ndarray, start: np.ndarray, heads: list[bytes]) -> np.ndarray:
+    """Whether one of ``heads`` stands at each place of ``start``."""
+    found = np.zeros(len(start), bool)
+    maybe = np.flatnonzero(np.isin(data[start], [head[0] for head in heads]))
+    for head in heads:
+        at = maybe
+        for i, byte in enumerate(head):
+            at = at[data[np.minimum(start[at] + i, len(data) - 1)] == byte]
+        found[at] = True
+    return found
+
+
 def encode_block(block: Texts, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of a block of texts, joined, and the bounds of every text's ids.
 
     No token reaches across the last white space before a word, so a text is cut there and each
-    different part is encoded once. Parts that begin a text are encoded by themselves, as they
-    would run into the part before.
+    different part is encoded once. Where a word begins with white space of its own, a token can
+    take that together with the white space before it, so there is no cut. Parts that begin a text
+    are encoded by themselves, as they would run into the part before.
     """
     found = find_words(block.data, block.bounds)
     begins = block.bounds[:-1][np.diff(block.bounds) > 0]
-    start = np.union1d(begins, found.start[~np.isin(found.start, begins, assume_unique=True)] - 1)
+    cuts = found.start[~np.isin(found.start, begins, assume_unique=True)]
+    start = np.union1d(begins, cuts[~_begins_with(block.data, cuts, UNICODE_SPACES)] - 1)
     end = np.append(start[1:], len(block.data))
     is_first = np.isin(start, begins, assume_unique=True)
 

@@ -22,8 +22,11 @@ def test_mix_meets_targets(documents, texts, empty):
     assert mixing.mix(empty).count() == 0
 
 
-def test_packing_round_trip(documents, texts, empty):
+def test_packing_round_trip(spark, documents, texts, empty):
     folder = os.environ["TOKENIZER_DIR"]
+    spaced = [(200, "foo\n\n\u3000bar"), (201, "a foo\n\n\xa0bar \n"), (202, "b\n\n\u2003\n \u3000c \u3000"), (203, "\u3000d\n\n e\n\n\x85f")]
+    documents = documents.select("doc_id", "text").union(spark.createDataFrame(spaced, "doc_id long, text string"))
+    texts = texts + spaced
     rows = packing.pack_documents(documents, f"{folder}/byte_bpe_50k.tiktoken").toPandas().sort_values(["sequence_id", "offset"])
     ends = rows.groupby("sequence_id")["length"].cumsum()
     assert (ends - rows["length"] == rows["offset"]).all() and ends.max() <= 2048
