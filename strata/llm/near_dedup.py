@@ -4,7 +4,9 @@ A text is the set of its word shingles, a signature the least of those under eac
 functions. Every tree of the forest sorts all signatures in an order of its own. Similar texts
 stand next to each other in some tree, with long common prefixes where many texts are alike and
 short ones elsewhere. Neighbours in a tree, and the most typical text of a crowded region with all
-others there, are candidates. Candidates are confirmed on the full sets.
+others there, are candidates. Candidates are confirmed on the full sets. Crowded regions that still
+hold several groups then have all their texts compared on the full sets, as texts that share a long
+template are near each other without being near the typical one.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from strata.llm.words import Texts, find_words, hash_runs, hash_words, lower_asc
 
 TREES, DEPTH = 20, 4
 _VALUES = TREES * DEPTH
+_PART_ROWS = 512
+_COLUMNS = 4096
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, _VALUES, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -153,15 +157,19 @@ def _neighbours(rows: DataFrame, least: float) -> DataFrame:
     return rows.select("ordered", "node").mapInArrow(walk, "a long, b long, same double, ordered binary")
 
 
-def candidates(signs: DataFrame, least: float) -> DataFrame:
+def shared_keys(signs: DataFrame) -> DataFrame:
+    """The keys of regions with several nodes, and how many ``rows`` each has."""
+    keys = signs.select(F.explode("keys").alias("key"))
+    return keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+
+
+def candidates(signs: DataFrame, shared: DataFrame, least: float) -> DataFrame:
     """Pairs of nodes that are neighbours in some tree, with the share ``same`` of equal signature values."""
     keys = signs.select("node", F.posexplode("keys").alias("tree", "key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-    shared = saved(shared, "shared-keys")
     # Tree t reads the signature from its own values on and then around, which gives every tree another order.
     cut = f"tree * {2 * DEPTH}"
     turned = F.expr(f"concat(unhex(lpad(hex(tree), 2, '0')), substring(signature, {cut} + 1), substring(signature, 1, {cut}))")
-    rows = keys.join(shared, "key").join(signs.select("node", "signature"), "node").select(turned.alias("ordered"), "node")
+    rows = keys.join(shared.select("key"), "key").join(signs.select("node", "signature"), "node").select(turned.alias("ordered"), "node")
     ordered = rows.repartitionByRange("ordered", "node").sortWithinPartitions("ordered", "node")
     found = saved(_neighbours(ordered, least), "neighbours")
     # Two or three rows for each end of a partition: a small table, whatever the size of the regions.
@@ -203,6 +211,45 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return pairs.select("a", "b").join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
+def links_between(crowded: DataFrame, group: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links of at least ``similarity`` between nodes of different groups, from all pairs within each region of ``crowded``.
+
+    A large region is dealt into parts, and every two of them are compared in a task of their own. Of
+    the links between the same two groups one is returned.
+    """
+    percent = round(100 * similarity)
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, groups = (table.column(c).to_numpy() for c in ("node", "component"))
+        shingles = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
+        size = np.array([len(s) for s in shingles])
+        _, code, count = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+        # Only shingles of several texts count, as columns of a table of zeros and ones.
+        kept = count[code] > 1
+        row, column = np.repeat(np.arange(len(nodes)), size)[kept], (np.cumsum(count > 1) - 1)[code[kept]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((len(nodes), len(nodes)), np.float32)
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+            a, b = np.searchsorted(column, [low, low + _COLUMNS])
+            has = np.zeros((len(nodes), min(_COLUMNS, int(column[-1]) + 1 - low)), np.float32)
+            has[row[a:b], column[a:b] - low] = 1
+            common += has @ has.T
+        near = 100 * common >= percent * (size[:, None] + size - common)
+        a, b = np.nonzero(near & (groups[:, None] < groups))
+        _, one = np.unique(np.stack([groups[a], groups[b]]), axis=1, return_index=True)
+        a, b = nodes[a[one]], nodes[b[one]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    rows = crowded.join(group, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    parts = F.ceil(F.count(F.lit(1)) / _PART_ROWS).cast("int").alias("parts")
+    regions = rows.groupBy("key").agg(parts, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    dealt = rows.join(regions.select("key", "parts"), "key").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).where("other != part OR parts = 1")
+    dealt = dealt.select("key", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "node", "component")
+    return dealt.join(sets, "node").groupBy("key", "one", "two").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(documents: DataFrame, *, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``similarity``, directly or through others.
 
@@ -218,8 +265,12 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5, similarity:
     )
     nodes = saved(nodes, "nodes")
     # A signature's share of equal values is within 0.15 of the similarity in all but one of 2,000 cases.
-    pairs = saved(candidates(nodes, similarity - 0.15), "candidates")
-    members = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "members")
+    shared = saved(shared_keys(nodes), "shared-keys")
+    pairs = saved(candidates(nodes, shared, similarity - 0.15), "candidates")
+    # In a region of three all pairs are candidates.
+    crowded = saved(nodes.select("node", F.explode("keys").alias("key")).join(shared.where("rows > 3").select("key"), "key"), "crowded")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(crowded.select("node"))
+    members = saved(members.distinct(), "members")
     sets = saved(_sets(documents, members, shingle_words), "shingle-sets")
 
     # Each node's best candidate connects most groups; only pairs between groups are left to confirm then.
@@ -232,6 +283,9 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5, similarity:
         F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
     )
     more = saved(confirmed(between.join(best.select("pair.*").distinct(), ["a", "b"], "left_anti"), sets, similarity), "links")
+    links = links.unionByName(more)
+    group = connected_components(links) if not more.isEmpty() else group
+    more = saved(links_between(crowded, group, sets, similarity), "links")
     group = connected_components(links.unionByName(more)) if not more.isEmpty() else group
 
     named = nodes.select("set_id", "node").join(group, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
 from strata.llm import exact_dedup, near_dedup, passages
@@ -24,7 +25,8 @@ def test_exact_copies(documents, texts, empty):
     assert exact_dedup.copies(empty).count() == 0
 
 
-def test_near_copies(documents, texts, empty):
+def near_groups(texts):
+    """The shingle sets of ``texts`` and the smallest id of each one's group, from all pairs."""
     sets = {}
     for doc_id, text in texts:
         words = text.translate(LOWER).split()
@@ -35,12 +37,31 @@ def test_near_copies(documents, texts, empty):
             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return sets, group
+
+
+def test_near_copies(documents, texts, empty):
+    sets, group = near_groups(texts)
     rows = near_dedup.near_duplicates(documents, shingle_words=4).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
     assert len(rows) == len(texts)
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_that_share_a_template(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_PART_ROWS", 40)
+    rng = random.Random(8)
+    template = " ".join(f"t{i}" for i in range(120))
+    own = [[f"w{rng.randrange(10**9)}" for _ in range(26)] for _ in range(400)]
+    for i in range(60):
+        own[i + 300][:13] = own[i][:13]
+    texts = [(i, f"{template} {' '.join(words)}") for i, words in enumerate(own)]
+    _, group = near_groups(texts)
+    assert len(set(group.values())) == 340
+    rows = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), shingle_words=4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == group
+
+
 def test_repeated_passages(documents, texts, empty):
     size, first = 50, {}
     split = [(i, t.split()) for i, t in texts]
