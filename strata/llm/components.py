@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,26 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = moved.select("node", "component")
         if moved.where("moved").isEmpty():
             return labels
+
+
+def join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of rows ``a`` with those of rows ``b``, in place. ``group`` names each row's group by a row's number."""
+    while True:
+        one, two = group[a], group[b]
+        apart = one != two
+        if not apart.any():
+            return
+        a, b = a[apart], b[apart]
+        # Every group joins one of a smaller number, so that the steps below cannot run in circles.
+        to = np.arange(len(group))
+        to[np.maximum(one, two)[apart]] = np.minimum(one, two)[apart]
+        while (to[to] != to).any():
+            to = to[to]
+        group[:] = to[group]
+
+
+def least_of_group(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For every row the smallest of its group's ``values``."""
+    least = values.copy()
+    np.minimum.at(least, group, values)
+    return least[group]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import (
     exact_dedup,
+    fingerprints,
     language_id,
     language_model,
     mixing,
@@ -17,7 +18,9 @@ from strata.llm import (
     passages,
     quality_model,
     quality_rules,
+    ranked_search,
     secret_scan,
+    whitening,
 )
 from strata.llm.tables import fold, saved
 
@@ -83,3 +86,21 @@ def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find credentials in every text."""
     found = secret_scan.scan(_documents(spark, source_dir), "doc_id")
     return found.withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans")
+
+
+def benchmark_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank all documents for every benchmark item by the words they share."""
+    return ranked_search.best_documents(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"), k=10)
+
+
+def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents whose fingerprints differ in at most four of 64 bits."""
+    return fingerprints.near_duplicates(_documents(spark, source_dir), shingle_words=4, max_bits=4)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whiten all usable embeddings, in steps of 1/1024, along their eight strongest components."""
+    embeddings = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    usable = embeddings.where(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    steps = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")) + 100_000)
+    return whitening.whiten(usable.select("vec_id", steps.alias("vector")), k=8)

@@ -65,8 +65,9 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    inside = _INSIDE[data]
+def find_words(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray = _INSIDE) -> Words:
+    """Find all words; ``letters`` tells for each byte value whether words hold it."""
+    inside = letters[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
