@@ -12,24 +12,32 @@ from strata.llm.tables import saved
 def connected_components(links: DataFrame) -> DataFrame:
     """For every ``node`` of the links (``a``, ``b``) the smallest node that it reaches, as ``component``.
 
-    In each round a node takes the least label among its neighbours' and then that label's own label,
-    so that labels travel in leaps. Only the least label of a node's neighbours is ever gathered.
+    In each round every node joins the neighbour that comes first in a random order, if that one comes before
+    itself, and then moves on to the node that one has joined. Nodes that have met become one, and of the links only those between
+    different ones remain, so that links and nodes shrink by a share in every round.
     """
-    both = saved(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
-    labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")), "labels")
-    while True:
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
-        least = labels.join(near, F.col("node") == F.col("a")).select("node", "component", F.least("near", "component").alias("next"))
-        above = labels.select(F.col("node").alias("up"), F.col("component").alias("above"))
-        moved = saved(
-            least.join(above, F.col("next") == F.col("up")).select(
-                "node", F.least("next", "above").alias("component"), (F.least("next", "above") < F.col("component")).alias("moved")
-            ),
-            "labels",
-        )
-        labels = moved.select("node", "component")
-        if moved.where("moved").isEmpty():
-            return labels
+    order = F.struct(F.xxhash64("b"), "b").alias("order")
+    joined: list[DataFrame] = []
+    links = saved(links.select("a", "b").where("a != b").distinct(), "links")
+    while not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = both.select("a", order).groupBy("a").agg(F.min("order").alias("order"))
+        own = F.struct(F.xxhash64("a"), F.col("a").alias("b"))
+        to = saved(first.select(F.col("a").alias("node"), F.least("order", own)["b"].alias("to")), "joined")
+        further = to.select(F.col("node").alias("to"), F.col("to").alias("end"))
+        ends = saved(to.join(further, "to").select("node", F.col("end").alias("to")), "joined")
+        joined.append(ends)
+        for end in ("a", "b"):
+            links = links.join(ends.select(F.col("node").alias(end), "to"), end).drop(end).withColumnRenamed("to", end)
+        links = saved(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    if not joined:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    last = joined.pop()
+    while joined:
+        names = last.select(F.col("node").alias("to"), F.col("to").alias("end"))
+        last = joined.pop().join(names, "to", "left").select("node", F.coalesce("end", "to").alias("to"))
+    last = saved(last, "joined")
+    return saved(last.join(last.groupBy("to").agg(F.min("node").alias("component")), "to").select("node", "component"), "components")
 
 
 def join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

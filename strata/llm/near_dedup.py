@@ -211,10 +211,35 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return pairs.select("a", "b").join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
+def without_outliers(crowded: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those rows of ``crowded`` whose node may have a link to another group.
+
+    At least the share ``similarity`` of its shingles would have to be in other groups, too. Texts that share
+    a template, but have enough of their own, and texts that are alike only within their group, need no comparison.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [np.frombuffer(s.as_buffer(), np.int64) for s in batch.column("shingles")]
+            for low in range(0, len(codes), _PART_ROWS):
+                part = slice(low, low + _PART_ROWS)
+                size = np.array([len(c) for c in codes[part]])
+                columns = [np.repeat(batch.column(c).to_numpy()[part], size) for c in ("node", "component")]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, [*columns, np.repeat(size, size), np.concatenate(codes[part])])], ["node", "component", "size", "shingle"]
+                )
+
+    nodes = crowded.select("node", "component").distinct().join(sets, "node")
+    shingles = saved(nodes.mapInArrow(spread, "node long, component long, size long, shingle long"), "shingles")
+    common = shingles.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    held = shingles.join(saved(common.select("shingle"), "common-shingles"), "shingle", "left_semi").groupBy("node", "size").count()
+    return crowded.join(held.where(F.col("count") * 100 >= F.col("size") * round(100 * similarity)).select("node"), "node")
+
+
 def links_between(crowded: DataFrame, group: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links of at least ``similarity`` between nodes of different groups, from all pairs within each region of ``crowded``.
 
-    A large region is dealt into parts, and every two of them are compared in a task of their own. Of
+    Only nodes that may have such a link are compared. A large region is dealt into parts, and every two of them are compared in a task of their own. Of
     the links between the same two groups one is returned.
     """
     percent = round(100 * similarity)
@@ -241,15 +266,32 @@ def links_between(crowded: DataFrame, group: DataFrame, sets: DataFrame, similar
         a, b = nodes[a[one]], nodes[b[one]]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    rows = crowded.join(group, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    parts = F.ceil(F.count(F.lit(1)) / _PART_ROWS).cast("int").alias("parts")
-    regions = rows.groupBy("key").agg(parts, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    dealt = rows.join(regions.select("key", "parts"), "key").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
+    def mixed(rows: DataFrame) -> DataFrame:
+        """The rows of regions with several groups, and into how many ``parts`` each region is dealt."""
+        parts = F.ceil(F.count(F.lit(1)) / _PART_ROWS).cast("int").alias("parts")
+        regions = rows.groupBy("key").agg(parts, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return saved(rows.join(saved(regions.select("key", "parts"), "mixed-regions"), "key"), "mixed-rows")
+
+    rows = mixed(crowded.join(group, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")))
+    dealt = mixed(without_outliers(rows.drop("parts"), sets, similarity)).withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).where("other != part OR parts = 1")
     dealt = dealt.select("key", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "node", "component")
     return dealt.join(sets, "node").groupBy("key", "one", "two").applyInArrow(compare, "a long, b long").distinct()
 
 
+def merged(group: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after adding ``links`` to those in ``group``, found on one link for every two groups."""
+    for end in ("a", "b"):
+        of = group.select(F.col("node").alias(end), "component")
+        links = links.join(of, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = connected_components(links)
+    if joined.isEmpty():
+        return group
+    moved = joined.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    known = group.join(moved, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+    return saved(known.unionByName(joined.join(group, "node", "left_anti")), "components")
+
+
 def near_duplicates(documents: DataFrame, *, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``similarity``, directly or through others.
 
@@ -273,20 +315,22 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5, similarity:
     members = saved(members.distinct(), "members")
     sets = saved(_sets(documents, members, shingle_words), "shingle-sets")
 
-    # Each node's best candidate connects most groups; only pairs between groups are left to confirm then.
-    ends = pairs.select("a", "b", "same", F.explode(F.array("a", "b")).alias("node"))
-    best = ends.groupBy("node").agg(F.max_by(F.struct("a", "b"), F.struct("same", -F.col("a"), -F.col("b"))).alias("pair"))
-    links = saved(confirmed(best.select("pair.*").distinct(), sets, similarity), "links")
-    group = connected_components(links)
-    of = {n: group.select(F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in ("a", "b")}
-    between = pairs.join(of["a"], "a", "left").join(of["b"], "b", "left").where(
-        F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
-    )
-    more = saved(confirmed(between.join(best.select("pair.*").distinct(), ["a", "b"], "left_anti"), sets, similarity), "links")
-    links = links.unionByName(more)
-    group = connected_components(links) if not more.isEmpty() else group
-    more = saved(links_between(crowded, group, sets, similarity), "links")
-    group = connected_components(links.unionByName(more)) if not more.isEmpty() else group
+    # The best candidates of each node, and then of each group, connect most groups. Of the other pairs, only
+    # those between groups are left to confirm.
+    group = nodes.select("node", F.col("node").alias("component")).limit(0)
+    for best_only in (True, True, False):
+        for end in ("a", "b"):
+            of = group.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+            pairs = pairs.drop(f"of_{end}").join(of, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+        pairs = saved(pairs.where("of_a != of_b"), "candidates")
+        chosen = pairs
+        if best_only:
+            ends = pairs.select("a", "b", "same", F.explode(F.array("of_a", "of_b")).alias("of"))
+            best = ends.groupBy("of").agg(F.max_by(F.struct("a", "b"), F.struct("same", -F.col("a"), -F.col("b"))).alias("pair"))
+            chosen = saved(best.select("pair.*").distinct(), "best-candidates")
+            pairs = pairs.join(chosen, ["a", "b"], "left_anti")
+        group = merged(group, confirmed(chosen, sets, similarity))
+    group = merged(group, links_between(crowded, group, sets, similarity))
 
     named = nodes.select("set_id", "node").join(group, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
