@@ -8,6 +8,7 @@ large share of all entries. Counts per competition are partial aggregates.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -146,15 +147,10 @@ def max_id_before(spark: SparkSession, source_dir: str, table: str, column: str,
     return int(rows.agg(F.coalesce(F.max(column), F.lit(0)).cast("long").alias("max_id")).first()["max_id"])
 
 
-def promote(spark, source_dir, comps, sports, entries, waitlist, as_of):
-    free = free_places(upcoming(comps, sports, as_of), entries, waitlist)
-    chosen = waiting_to_promote(waitlist, free)
-    return promotions(chosen, max_id_before(spark, source_dir, "participation", "participation_id", as_of), as_of)
-
-
 def promote_waitlist(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10") -> DataFrame:
     comps, sports, entries, waitlist = _event_states(spark, source_dir, as_of)
-    return promote(spark, source_dir, comps, sports, entries, waitlist, as_of)
+    chosen = waiting_to_promote(waitlist, free_places(upcoming(comps, sports, as_of), entries, waitlist))
+    return promotions(chosen, max_id_before(spark, source_dir, "participation", "participation_id", as_of), as_of)
 
 
 def cancellations(entries: DataFrame, events: DataFrame, as_of, rate: float = 0.005, cap: int = 50000, within_days: int = 7) -> DataFrame:
@@ -186,18 +182,19 @@ def event_inputs(spark: SparkSession, source_dir: str, as_of: str) -> dict[str,
     return {n: state(spark, source_dir, n, before=as_of) for n in names}
 
 
-def waitlist_day(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10", inputs=None):
+def waitlist_day(inputs: dict[str, DataFrame], as_of: str, keep: Callable[[DataFrame, str], DataFrame], reserve: Callable[[int], int]):
     """Cancellations, then promotions into the freed places.
 
-    Returns ``(entries, waitlist, changes, promoted, cancelled, promoted waitlist rows)``.
+    ``keep`` writes a step's rows under a name and reads them back, so that each step runs once. ``reserve`` gives the id
+    before those of that many new entries. Returns ``(entries, waitlist, changes, promoted, cancelled, promoted waitlist rows)``.
     """
-    inputs = inputs or event_inputs(spark, source_dir, as_of)
     comps, sports = inputs["competitions"], inputs["sport_types"]
     entries, waitlist = inputs["participation"], inputs["competition_waitlist"]
     events = upcoming(comps, sports, as_of)
-    cancelled = cancellations(entries, events, as_of)
+    cancelled = keep(cancellations(entries, events, as_of), "cancelled")
     entries1 = replace_rows(entries, cancelled.select(*entries.columns), ["participation_id"])
-    promoted = promote(spark, source_dir, comps, sports, entries1, waitlist, as_of)
+    chosen = keep(waiting_to_promote(waitlist, free_places(events, entries1, waitlist)), "chosen")
+    promoted = keep(promotions(chosen, reserve(chosen.count()), as_of), "promoted")
     new_entries = promoted.withColumn("status_updated_at", F.col("registered_at")).select(*entries.columns)
     entries2 = replace_rows(entries1, new_entries, ["participation_id"])
     wl_changed = waitlist.join(promoted.select("waitlist_id", F.col("participation_id").alias("_pid")), "waitlist_id", "inner")
@@ -222,10 +219,6 @@ def waitlist_day(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10"
     return entries2, waitlist2, changes, promoted, cancelled, wl_changed
 
 
-def waitlist_daily_changes(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10") -> DataFrame:
-    return waitlist_day(spark, source_dir, as_of)[2]
-
-
 def calendar(competitions: DataFrame, as_of) -> DataFrame:
     """Status cancelled / completed / scheduled and a deadline never before creation."""
     d = _day(as_of)

@@ -5,7 +5,7 @@ Each job writes under a run folder inside the shared checkpoint folder (or ``run
 * ``changes/<table>/<day>/``  the changed rows with their change label, returned read back
 * ``landing/<table>/<day>/[<owner>/]``  full row images of the changed rows, as a drop
 * ``state/<table>/<day>/``  the table state after the job
-* ``ledger/``  id ranges reserved by jobs that allocate ids
+* ``ledger/``  id ranges reserved by jobs that allocate ids, unless they get the ``ledger_dir`` that all jobs share
 
 Every folder is overwritten as a whole, and all inputs are immutable delivered tables, so a
 rerun for the same day writes the same rows and leaves the same state.
@@ -31,7 +31,8 @@ from strata.plans.rules import age_affinity, SAME_COUNTY, SAME_MUNICIPALITY, wea
 from strata.functions.dates import age_on, parse_date
 from strata.session import new_run_dir
 from strata.sources.delivered import DELIVERY_ORDER, current_state, drop_date
-from strata.sources.export import IdLedger, export_landing, read_if_present, write_table
+from strata.sources.export import export_landing, read_if_present, write_table
+from strata.sources.ledger import IdLedger, ledger_name
 
 
 def _run(spark: SparkSession, name: str, run_dir: str | None) -> str:
@@ -182,7 +183,7 @@ def memberships_upsert(spark: SparkSession, source_dir: str, day: str = "2026-12
 # -- members ------------------------------------------------------------------------------
 
 
-def members_daily(spark: SparkSession, source_dir: str, day: str = "2026-12-01", run_dir: str | None = None) -> DataFrame:
+def members_daily(spark: SparkSession, source_dir: str, day: str = "2026-12-01", run_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
     """Apply the day's member drop: export only inserts and real updates, record new ids."""
     run = _run(spark, "members_daily", run_dir)
     before = state(spark, source_dir, "members", before=day)
@@ -190,12 +191,16 @@ def members_daily(spark: SparkSession, source_dir: str, day: str = "2026-12-01",
     written = apply_changes(spark, run, "members", ["member_id"], before, changes, day, full_rows=changes.drop("change_kind"))
     inserts = written.where(F.col("change_kind") == "insert").agg(F.count(F.lit(1)).alias("n"), F.min("member_id").alias("lo"), F.max("member_id").alias("hi")).first()
     if inserts["n"]:
-        IdLedger(spark, f"{run}/ledger").record("members", day, inserts["lo"], inserts["hi"], inserts["n"])
+        given = spark.range(1).select(
+            F.lit(ledger_name("members", "delivered")).alias("table_name"), F.lit(parse_date(day)).alias("run_date"), F.lit(inserts["lo"] - 1).alias("start_id"),
+            F.lit(inserts["hi"]).alias("end_id"), F.lit(inserts["n"]).alias("n_rows"), F.lit("ids came with the drop").alias("notes"),
+        )
+        IdLedger(spark, ledger_dir or f"{run}/ledger").record("members", given)
     return written
 
 
 def allocate_member_ids(spark: SparkSession, source_dir: str, day: str = "2026-12-19", previous_end: int = 0,
-                        owner: str | None = None, run_dir: str | None = None) -> DataFrame:
+                        owner: str | None = None, run_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
     """Consecutive new ids for the day's new members after the table maximum and ledger."""
     run = _run(spark, "allocate_ids", run_dir)
     _, _, new = mem.new_ids_for_members(spark, source_dir, day, previous_end)
@@ -203,7 +208,7 @@ def allocate_member_ids(spark: SparkSession, source_dir: str, day: str = "2026-1
     members = state(spark, source_dir, "members", clean=False)
     table_max = members.where(F.col("created_at") < F.lit(d)).agg(F.coalesce(F.max("member_id"), F.lit(0)).alias("m")).first()["m"]
     n = new.count()
-    start = IdLedger(spark, f"{run}/ledger").reserve("members", day, n, max(int(table_max), previous_end), owner or "main") - 1
+    start = IdLedger(spark, ledger_dir or f"{run}/ledger").reserve("members", day, n, max(int(table_max), previous_end), owner)
     from strata.operators.changes import allocate_ids
 
     return allocate_ids(new, ["original_member_id"], start, "member_id").select("original_member_id", "member_id")
@@ -244,7 +249,8 @@ def cancel_registrations(spark: SparkSession, source_dir: str, as_of: str = "202
                    ev.cancel_registrations(spark, source_dir, as_of, rate, cap), as_of, run_dir)
 
 
-def promote_waitlist(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10", run_dir: str | None = None) -> DataFrame:
+def promote_waitlist(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10", run_dir: str | None = None,
+                     ledger_dir: str | None = None) -> DataFrame:
     """Promotions: new entries and promoted waitlist rows, exported under owner waitlist_promo."""
     run = _run(spark, "promote_waitlist", run_dir)
     inputs = materialize({k: v for k, v in ev.event_inputs(spark, source_dir, as_of).items() if k != "results"}, run)
@@ -254,7 +260,7 @@ def promote_waitlist(spark: SparkSession, source_dir: str, as_of: str = "2026-12
     free = ev.free_places(ev.upcoming(comps, sports, as_of), entries, waitlist)
     chosen = ev.waiting_to_promote(waitlist, free)
     n = chosen.count()
-    start = IdLedger(spark, f"{run}/ledger").reserve("participation", as_of, n, int(after_id), "waitlist_promo") - 1
+    start = IdLedger(spark, ledger_dir or f"{run}/ledger").reserve("participation", as_of, n, after_id, "waitlist_promo")
     promoted = ev.promotions(chosen, start, as_of)
     written = write_table(promoted, f"{run}/changes/participation/{as_of}/waitlist_promo")
     new_entries = written.withColumn("status_updated_at", F.col("registered_at")).select(*entries.columns)
@@ -267,23 +273,25 @@ def promote_waitlist(spark: SparkSession, source_dir: str, as_of: str = "2026-12
     return written
 
 
-def waitlist_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10", run_dir: str | None = None) -> DataFrame:
+def waitlist_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10", run_dir: str | None = None,
+                   ledger_dir: str | None = None) -> DataFrame:
     """Cancellations, then promotions into the freed places; export both tables' changes."""
     run = _run(spark, "waitlist_daily", run_dir)
-    inputs = materialize(ev.event_inputs(spark, source_dir, as_of), run)
-    entries2, waitlist2, changes, promoted, cancelled, wl_changed = ev.waitlist_day(spark, source_dir, as_of, inputs)
+    inputs = materialize({k: v for k, v in ev.event_inputs(spark, source_dir, as_of).items() if k != "results"}, run)
+    held = ev.max_id_before(spark, source_dir, "participation", "participation_id", as_of)
+    ledger = IdLedger(spark, ledger_dir or f"{run}/ledger")
+    entries2, waitlist2, changes, promoted, cancelled, wl_changed = ev.waitlist_day(
+        inputs, as_of,
+        keep=lambda rows, name: write_table(rows, f"{run}/steps/{as_of}/{name}"),
+        reserve=lambda n: ledger.reserve("participation", as_of, n, held, "waitlist_promo"),
+    )
     written = write_table(changes, f"{run}/changes/waitlist_daily/{as_of}")
     cols = entries2.columns
-    export_landing(entries2.join(cancelled.select("participation_id"), "participation_id", "left_semi"), f"{run}/landing", "participation", as_of)
-    export_landing(entries2.join(promoted.select("participation_id"), "participation_id", "left_semi").select(*cols),
-                   f"{run}/landing", "participation", as_of, "waitlist_promo")
+    export_landing(cancelled.select(*cols), f"{run}/landing", "participation", as_of)
+    export_landing(promoted.withColumn("status_updated_at", F.col("registered_at")).select(*cols), f"{run}/landing", "participation", as_of, "waitlist_promo")
     export_landing(wl_changed, f"{run}/landing", "competition_waitlist", as_of, "waitlist_promo")
     write_table(entries2, f"{run}/state/participation/{as_of}")
     write_table(waitlist2, f"{run}/state/competition_waitlist/{as_of}")
-    promo = written.where((F.col("entity") == "participation") & F.col("linked_id").isNotNull())
-    agg = promo.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo")).first()
-    if agg["n"]:
-        IdLedger(spark, f"{run}/ledger").reserve("participation", as_of, int(agg["n"]), int(agg["lo"]) - 1, "waitlist_promo")
     return written
 
 

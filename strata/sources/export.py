@@ -1,4 +1,4 @@
-"""Writers: landing exports, table states, snapshots and the id ledger.
+"""Writers: landing exports, table states and snapshots.
 
 All writes replace a whole folder (``overwrite``), so rerunning a job for the same day
 rewrites the same files instead of adding rows.
@@ -10,7 +10,7 @@ import datetime as _dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
 
 def landing_path(root: str, table: str, day, owner: str | None = None) -> str:
     day = day.isoformat() if isinstance(day, _dt.date) else str(day)
@@ -49,43 +49,3 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-
-
-class IdLedger:
-    """The id ranges given to each table, one small file per table, owner and day under ``root``.
-
-    A range's place follows from whom it was given to, so a rerun finds its own range again. One
-    writer at a time may reserve ids of a table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def entries(self, table: str = "*", owner: str = "*", day: str = "*") -> DataFrame | None:
-        return read_if_present(self.spark, f"{self.root}/{table}/{owner}/{day}")
-
-    def record(self, table: str, day, first: int, last: int, rows: int, owner: str = "main") -> None:
-        """Write down that ``rows`` new rows of ``day`` have ids from ``first`` to ``last``."""
-        entry = self.spark.range(1).select(
-            F.lit(table).alias("table_name"), F.lit(owner).alias("owner"), F.lit(str(day)).cast("date").alias("run_date"),
-            *(F.lit(int(value)).cast("long").alias(name) for name, value in (("first_id", first), ("last_id", last), ("n_rows", rows))),
-        )
-        entry.write.mode("overwrite").parquet(f"{self.root}/{table}/{owner}/{day}")
-
-    def reserve(self, table: str, day, rows: int, above: int, owner: str = "main") -> int:
-        """The first of ``rows`` consecutive ids over ``above`` and over all that the table's ledger has given out.
-
-        The same table, owner and day get the same range again. If they now need another number of
-        rows, that is an error, because the ids after the range may be taken.
-        """
-        own = self.entries(table, owner, str(day))
-        if own is not None:
-            given = own.first()
-            if given["n_rows"] != rows:
-                raise ValueError(f"{table} of {owner} on {day}: {given['n_rows']} ids were reserved, now {rows} are needed")
-            return given["first_id"]
-        others = self.entries(table)
-        highest = others.agg(F.max("last_id")).first()[0] if others is not None else 0
-        first = max(above, highest) + 1
-        self.record(table, day, first, first + rows - 1, rows, owner)
-        return first

@@ -102,7 +102,8 @@ def test_numbering_is_dense_for_every_group(spark):
 def test_promotion_never_exceeds_capacity(spark, sf001):
     from strata.plans import events
 
-    entries, waitlist, changes, promoted, cancelled, wl = events.waitlist_day(spark, sf001, "2026-12-10")
+    inputs = events.event_inputs(spark, sf001, "2026-12-10")
+    entries, waitlist, changes, promoted, cancelled, wl = events.waitlist_day(inputs, "2026-12-10", keep=lambda rows, name: rows, reserve=lambda n: 10**9)
     touched = promoted.select("competition_id").distinct()
     inputs = events.event_inputs(spark, sf001, "2026-12-10")
     caps = events.upcoming(inputs["competitions"], inputs["sport_types"], "2026-12-10")

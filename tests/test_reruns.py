@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from strata.plans import jobs
-from strata.sources.export import IdLedger
+from strata.sources.ledger import IdLedger
 
 
 def rows(df):
@@ -35,20 +37,46 @@ def test_daily_job_rerun_is_a_noop(spark, sf001, tmp_path, job, table, kw):
 
 def test_ledger_gives_no_id_twice(spark, tmp_path):
     ledger = IdLedger(spark, str(tmp_path / "ledger"))
-    assert ledger.reserve("members", "2024-01-05", 3, above=12) == 13
-    assert ledger.reserve("members", "2024-01-05", 3, above=10) == 13
-    assert ledger.reserve("members", "2024-01-06", 2, above=11, owner="clubs") == 16
+    assert ledger.reserve("members", "2024-01-05", 3, held=12) == 12
+    assert ledger.reserve("members", "2024-01-05", 3, held=10) == 12
+    assert ledger.reserve("members", "2024-01-06", 2, held=11, owner="clubs") == 15
+    assert ledger.reserve("addresses", "2024-01-06", 2, held=0) == 0
     with pytest.raises(ValueError):
-        ledger.reserve("members", "2024-01-05", 4, above=12)
-    assert ledger.entries().count() == 2
+        ledger.reserve("members", "2024-01-05", 4, held=12)
+    rows = [tuple(r)[:5] for r in ledger.entries("members").orderBy("start_id").collect()]
+    assert rows == [("members", date(2024, 1, 5), 12, 15, 3), ("members::clubs", date(2024, 1, 6), 15, 17, 2)]
+
+
+def test_ledger_continues_over_many_days(spark, tmp_path):
+    """Days in one go, a day that comes later, and a rerun of all of them."""
+    ledger = IdLedger(spark, str(tmp_path / "ledger"))
+    schema = "table_name string, run_date date, n_rows long, turn int"
+    needs = [("a::x", date(2024, 1, 2), 5, 1), ("a::y", date(2024, 1, 2), 2, 0), ("a::x", date(2024, 1, 1), 3, 1)]
+    late = [("a::y", date(2024, 1, 1), 4, 0)]
+
+    def ranges(rows):
+        return sorted((r["start_id"], r["end_id"], r["table_name"]) for r in ledger.reserve_days("a", spark.createDataFrame(rows, schema), 100).collect())
+
+    first = ranges(needs)
+    assert first == [(100, 103, "a::x"), (103, 105, "a::y"), (105, 110, "a::x")]
+    assert ranges(needs + late) == [*first, (110, 114, "a::y")]
+    assert ranges(needs) == first
+
+
+def test_two_days_of_promotions_share_no_id(spark, sf001, tmp_path):
+    ids = []
+    for day in ("2026-12-10", "2026-12-11"):
+        rows = jobs.waitlist_daily(spark, sf001, as_of=day, run_dir=str(tmp_path / day), ledger_dir=str(tmp_path / "ledger")).collect()
+        ids += [r["id"] for r in rows if r["entity"] == "participation" and r["status"] == "registered"]
+    assert ids and len(ids) == len(set(ids))
 
 
 def test_unreadable_ledger_raises(spark, tmp_path):
-    folder = tmp_path / "ledger" / "members" / "main" / "2024-01-05"
+    folder = tmp_path / "ledger" / "for_table=members" / "for_name=members" / "for_day=2024-01-05"
     folder.mkdir(parents=True)
     (folder / "part-0.parquet").write_text("not a table; made up for this test")
     with pytest.raises(Exception):
-        IdLedger(spark, str(tmp_path / "ledger")).reserve("members", "2024-01-05", 3, above=0)
+        IdLedger(spark, str(tmp_path / "ledger")).reserve("members", "2024-01-05", 3, held=0)
 
 
 def test_ranges_meet(spark, sf001):
