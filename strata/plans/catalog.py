@@ -32,6 +32,7 @@ def state(
     through: str | _dt.date | None = None,
     clean: bool = True,
     columns: list[str] | None = None,
+    keep_delivery: bool = False,
 ) -> DataFrame:
     """The latest delivered row per business key, optionally among drops up to a day.
 
@@ -39,5 +40,6 @@ def state(
     """
     e = entity(name)
     return current_state(
-        delivered(spark, source_dir, name), list(e.business_key), before=before, through=through, clean=clean, columns=columns
+        delivered(spark, source_dir, name), list(e.business_key), before=before, through=through, clean=clean, columns=columns,
+        keep_delivery=keep_delivery,
     )

@@ -322,6 +322,13 @@ WEATHER_STATIONS = _entity(
     ["station_id"],
 )
 
+# Moves and surnames that members report; the members table does not have them yet.
+MEMBER_CHANGES = _entity(
+    "member_changes",
+    [("change_id", L), ("member_id", L), ("new_address_id", L), ("new_last_name", S), ("requested_at", T)],
+    ["change_id"],
+)
+
 # Entities with a silver history and a gold view, in foreign-key order.
 SILVER_ENTITIES: tuple[Entity, ...] = (
     ADDRESSES, SPORT_TYPES, MEMBERS, CLUBS, AFFILIATIONS, MEMBERSHIPS, MEMBERSHIP_PAYMENTS,
@@ -330,7 +337,7 @@ SILVER_ENTITIES: tuple[Entity, ...] = (
 
 ALL_ENTITIES: dict[str, Entity] = {
     e.name: e
-    for e in SILVER_ENTITIES + (CLUB_SPORTS, CLUB_WEATHER_DAILY, CLUB_WEATHER_MONITORING, WEATHER_STATIONS)
+    for e in SILVER_ENTITIES + (CLUB_SPORTS, CLUB_WEATHER_DAILY, CLUB_WEATHER_MONITORING, WEATHER_STATIONS, MEMBER_CHANGES)
 }
 
 # The delivered tables every daily drop may contain.

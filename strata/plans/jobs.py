@@ -107,12 +107,13 @@ def memberships_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-1
     return apply_changes(spark, run, "memberships", ["membership_id"], before, changes, as_of, full_rows=full)
 
 
-def payments_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-12-19", run_dir: str | None = None) -> DataFrame:
-    """Bill, settle and retry payments for ``as_of``; export the changes."""
+def payments_daily(spark: SparkSession, source_dir: str, as_of: str = "2026-12-19", run_dir: str | None = None,
+                   cap: int | None = 2000) -> DataFrame:
+    """Bill, settle and retry payments for ``as_of``; export the changes. ``cap`` bounds the invoices and the retries of a day."""
     run = _run(spark, "payments_daily", run_dir)
     inputs = materialize(ms.payments_inputs(spark, source_dir, as_of), run)
     before = inputs["membership_payments"]
-    new_state, changes = ms.payments_day(spark, source_dir, as_of, inputs)
+    new_state, changes = ms.payments_day(spark, source_dir, as_of, inputs, cap)
     full = new_state.join(changes.select("payment_id"), "payment_id", "left_semi")
     return apply_changes(spark, run, "membership_payments", ["payment_id"], before, changes, as_of, full_rows=full)
 
@@ -199,6 +200,15 @@ def members_daily(spark: SparkSession, source_dir: str, day: str = "2026-12-01",
     return written
 
 
+def patch_members(spark: SparkSession, source_dir: str, day: str = "2026-12-01", run_dir: str | None = None) -> DataFrame:
+    """Apply the moves and surnames that members reported on ``day``; export the members that really change."""
+    run = _run(spark, "patch_members", run_dir)
+    before = write_table(state(spark, source_dir, "members", through=day), f"{run}/inputs/members")
+    reports = mem.drop_of(spark, source_dir, "member_changes", day)
+    changes = mem.patched_members(before, reports)
+    return apply_changes(spark, run, "members", ["member_id"], before, changes, day, owner="reported", full_rows=changes)
+
+
 def allocate_member_ids(spark: SparkSession, source_dir: str, day: str = "2026-12-19", previous_end: int = 0,
                         owner: str | None = None, run_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
     """Consecutive new ids for the day's new members after the table maximum and ledger."""
@@ -478,6 +488,21 @@ FROM p LEFT JOIN st ON p.member_id = st.member_id
 WHERE st.member_id IS NULL OR {' OR '.join(f'p.{c} IS DISTINCT FROM st.{c}' for c in _MEM_COLS if c != 'member_id')}
 """
 
+PATCH_MEMBERS_SQL = f"""
+WITH st AS {_st("members", "member_id", through="2026-12-01")},
+c AS {_drop_rows_sql("member_changes", "change_id", "2026-12-01", ["change_id", "member_id", "new_address_id", "new_last_name", "requested_at"], {"new_last_name": "string"})},
+moves AS (SELECT * FROM c WHERE new_address_id IS NOT NULL
+          QUALIFY ROW_NUMBER() OVER (PARTITION BY member_id ORDER BY requested_at DESC NULLS LAST, change_id DESC) = 1),
+names AS (SELECT * FROM c WHERE new_last_name IS NOT NULL
+          QUALIFY ROW_NUMBER() OVER (PARTITION BY member_id ORDER BY requested_at DESC NULLS LAST, change_id DESC) = 1),
+n AS (SELECT st.member_id, COALESCE(a.new_address_id, st.address_id) AS address_id, COALESCE(b.new_last_name, st.last_name) AS last_name
+      FROM st LEFT JOIN moves a ON a.member_id = st.member_id LEFT JOIN names b ON b.member_id = st.member_id)
+SELECT {', '.join(f"n.{c}" if c in ("address_id", "last_name") else f"st.{c}" for c in _MEM_COLS)},
+       n.address_id IS DISTINCT FROM st.address_id AS moved, n.last_name IS DISTINCT FROM st.last_name AS renamed
+FROM st JOIN n ON n.member_id = st.member_id
+WHERE n.address_id IS DISTINCT FROM st.address_id OR n.last_name IS DISTINCT FROM st.last_name
+"""
+
 PROMOTE_WAITLIST_SQL = f"""
 WITH chosen AS ({ev.TOP_K_VARIABLE_SQL}),
 w AS {_st("competition_waitlist", "waitlist_id", before="2026-12-10")},

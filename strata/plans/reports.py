@@ -30,6 +30,24 @@ def membership_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def fee_arrears(spark: SparkSession, source_dir: str, as_of: str = "2026-12-20") -> DataFrame:
+    """Memberships begun before ``as_of`` whose fee nobody has paid, with the last attempt to collect it.
+
+    A refunded fee is not owed again. An expired membership still owes its fee.
+    """
+    day = F.lit(as_of).cast("date")
+    fees = state(spark, source_dir, "memberships", columns=["member_id", "price_nok", "start_date"])
+    pays = state(spark, source_dir, "membership_payments", columns=["membership_id", "attempt", "status"])
+    status = code(F.col("status"))
+    last = F.max_by(F.struct("attempt", status.alias("status")), F.struct("attempt", "payment_id")).alias("last")
+    tries = pays.groupBy("membership_id").agg(last, F.coalesce(F.max(status.isin("paid", "refunded")), F.lit(False)).alias("closed"))
+    owed = fees.where((F.col("price_nok") > 0) & (F.col("start_date") < day)).join(tries, "membership_id", "left").where("closed IS NULL OR NOT closed")
+    return owed.select(
+        "membership_id", "member_id", F.col("price_nok").alias("owed_nok"), F.datediff(day, "start_date").alias("days_open"),
+        F.col("last.attempt").alias("last_attempt"), F.col("last.status").alias("last_status"),
+    )
+
+
 def renewal_rate(spark: SparkSession, source_dir: str, as_of: str = "2026-12-19") -> DataFrame:
     """Share of the memberships ending in a month that the member renewed on that day or the next, by type."""
     rows = state(spark, source_dir, "memberships", columns=["member_id", "membership_type", "start_date", "end_date"])
@@ -134,3 +152,14 @@ WITH r AS (
 SELECT sport_type_id, member_id, COUNT(*) AS podiums, COUNT(*) FILTER (WHERE position = 1) AS wins
 FROM r WHERE position <= 3 GROUP BY 1, 2
 """
+
+FEE_ARREARS_SQL = f"""
+WITH s AS {state_sql("memberships", ["membership_id"], sql_columns("memberships"))},
+p AS {state_sql("membership_payments", ["payment_id"], sql_columns("membership_payments"))},
+l AS (SELECT * FROM p QUALIFY ROW_NUMBER() OVER (PARTITION BY membership_id ORDER BY attempt DESC NULLS LAST, payment_id DESC) = 1)
+SELECT s.membership_id, s.member_id, s.price_nok AS owed_nok, CAST(DATE '2026-12-20' - s.start_date AS INTEGER) AS days_open,
+       l.attempt AS last_attempt, lower(l.status) AS last_status
+FROM s LEFT JOIN l ON l.membership_id = s.membership_id
+WHERE s.price_nok > 0 AND s.start_date < DATE '2026-12-20'
+  AND NOT EXISTS (SELECT 1 FROM p WHERE p.membership_id = s.membership_id AND lower(p.status) IN ('paid', 'refunded'))
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -41,3 +42,8 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def lasting_dir(spark: SparkSession, name: str, source_dir: str) -> str:
+    """A folder under the shared checkpoint folder that every later run over the same source finds again."""
+    return f"{checkpoint_root(spark)}/{name}-{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:12]}"

@@ -10,6 +10,7 @@ import os
 TABLES = (
     "sport_types", "addresses", "members", "clubs", "affiliations", "memberships", "membership_payments",
     "competitions", "competition_waitlist", "participation", "results", "club_weather_daily",
+    "club_sports", "club_weather_monitoring", "weather_stations", "member_changes",
 )
 
 

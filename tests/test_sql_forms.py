@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duckdb_rows, rows_of
-from strata.plans import affiliations, events, jobs, memberships, members, profiles, reports, silver
+from strata.plans import affiliations, audits, events, jobs, memberships, members, new_ids, profiles, reports, silver
 
 CASES = [
     (events.upcoming_events, events.UPCOMING_EVENTS_SQL),
@@ -65,6 +65,11 @@ CASES = [
     (reports.membership_revenue, reports.MEMBERSHIP_REVENUE_SQL),
     (reports.club_rosters, reports.CLUB_ROSTERS_SQL),
     (reports.podiums, reports.PODIUMS_SQL),
+    (reports.fee_arrears, reports.FEE_ARREARS_SQL),
+    (audits.landing_audit, audits.LANDING_AUDIT_SQL),
+    (audits.orphan_keys, audits.ORPHAN_KEYS_SQL),
+    (new_ids.id_ledger, new_ids.ID_LEDGER_SQL),
+    (jobs.patch_members, jobs.PATCH_MEMBERS_SQL),
     (jobs.memberships_daily, memberships.MEMBERSHIPS_DAILY_SQL),
     (jobs.payments_daily, memberships.PAYMENTS_DAILY_SQL),
     (jobs.waitlist_daily, events.WAITLIST_DAILY_SQL),
