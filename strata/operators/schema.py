@@ -28,13 +28,15 @@ def conform_schema(
     alternatives: Mapping[str, Iterable[str]] | None = None,
     defaults: Mapping[str, object] | None = None,
     required: Iterable[str] = (),
+    lost: str | None = None,
 ) -> DataFrame:
     """Project ``df`` onto ``schema``: order, cast, rename alternatives, fill the rest.
 
     A target column is taken from the first present name among itself and its
     ``alternatives`` (``street`` for ``street_address``); otherwise it is the ``defaults``
     value or a typed NULL. Casts use ``try_cast`` so dirty values become NULL instead of
-    failing the job. Columns outside the schema are dropped.
+    failing the job; a column named ``lost`` then lists, for each row, the columns whose value
+    went that way. Columns outside the schema are dropped.
     """
     alternatives = alternatives or {}
     defaults = defaults or {}
@@ -56,6 +58,12 @@ def conform_schema(
             cols.append(F.lit(defaults[f.name]).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    if lost is not None:
+        failed = [
+            F.when(F.col(f"`{resolved[f.name]}`").isNotNull() & F.col(f"`{resolved[f.name]}`").try_cast(f.dataType).isNull(), F.lit(f.name))
+            for f in schema.fields if f.name in resolved
+        ]
+        cols.append(F.array_compact(F.array(*failed)).alias(lost))
     return df.select(*cols)
 
 

@@ -316,6 +316,9 @@ CLUB_WEATHER_MONITORING = _entity(
     ["club_id"],
 )
 
+# What makes up one state of a club's monitoring; the table is landed whole every day.
+MONITORING_STATE = ("club_id", "is_monitored", "station_id", "installed_date", "decommissioned_date")
+
 WEATHER_STATIONS = _entity(
     "weather_stations",
     [("station_id", S), ("club_id", L), ("installed_date", D), ("decommissioned_date", D), ("is_active", B)],

@@ -20,7 +20,7 @@ from strata.operators.history import (
 from strata.operators.latest import latest_per_key
 from strata.operators.quality import expect_or_fail, not_null_rules, violation_counts
 from strata.plans.catalog import bronze_rows, delivered
-from strata.plans.entities import MEMBERS, PARTICIPATION, SILVER_ENTITIES, entity
+from strata.plans.entities import MONITORING_STATE, MEMBERS, PARTICIPATION, SILVER_ENTITIES, entity
 from strata.session import new_run_dir
 from strata.sources.delivered import DELIVERY_ORDER
 from strata.sources.export import write_table
@@ -358,6 +358,10 @@ DEDUP_FIRST_SQL = bronze_first_sql("competitions", ["competition_id"])
 
 CLUB_WEATHER_DAILY_BRONZE_SQL = bronze_first_sql("club_weather_daily", ["weather_date", "club_id"])
 
+CLUB_WEATHER_MONITORING_BRONZE_SQL = bronze_first_sql("club_weather_monitoring", list(MONITORING_STATE))
+
+WEATHER_STATIONS_BRONZE_SQL = bronze_first_sql("weather_stations", ["station_id"])
+
 DEDUP_DAILY_SQL = f"""
 SELECT {', '.join(MEMBERS.source_columns)}, _ingest_ts, _ingest_date, source_file AS _source_file FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY member_id, _ingest_date ORDER BY file_modified_at DESC, source_file DESC, file_row DESC) AS rn
@@ -366,6 +370,8 @@ SELECT {', '.join(MEMBERS.source_columns)}, _ingest_ts, _ingest_date, source_fil
 
 FLOW_HISTORY_SQL = {e.name: history_sql(e.name) for e in SILVER_ENTITIES}
 
+CLUB_SPORTS_FLOW_SQL = history_sql("club_sports")
+
 FULL_REFRESH_SQL = " UNION ALL ".join(
     [f"SELECT 'bronze' AS layer, '{e.name}' AS dataset, COUNT(*) AS rows FROM {e.name}" for e in SILVER_ENTITIES]
     + ["SELECT 'bronze', 'club_weather_daily', COUNT(*) FROM (SELECT DISTINCT weather_date, club_id FROM club_weather_daily)"]

@@ -19,6 +19,7 @@ from strata.functions.dates import drop_date, parse_date
 from strata.functions.text import clean_strings
 from strata.operators.latest import latest_per_key
 from strata.operators.schema import cast_to, utc_timestamps
+from strata.sources.export import read_if_present
 
 DELIVERY_COLUMNS = ("source_file", "file_modified_at", "file_row")
 DROP_DATE = "_drop_date"
@@ -34,14 +35,32 @@ def read_delivered(spark: SparkSession, source_dir: str, table: str, schema=None
     """Read one delivered table; UTC wall-clock timestamps become instants.
 
     With a declared ``schema`` the columns are selected and cast to it, so a drifted file
-    can neither add nor reorder columns.
+    can neither add nor reorder columns. ``source_dir`` may go on, after commas, with folders that jobs have
+    exported landing drops to; their rows count as delivered, too.
     """
+    source_dir, *exports = source_dir.split(",")
     df = utc_timestamps(spark.read.parquet(table_path(source_dir, table)))
     if schema is not None:
         df = cast_to(df, schema)
+    for folder in exports:
+        rows = exported_rows(spark, folder, table)
+        if rows is not None:
+            df = df.unionByName(cast_to(rows, df.schema))
     return df
 
 
+def exported_rows(spark: SparkSession, landing_dir: str, table: str) -> DataFrame | None:
+    """The rows of ``table`` in a landing folder, with delivery columns from the files themselves; ``None`` without any."""
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    files = read_if_present(reader, f"{landing_dir}/{table}")
+    return None if files is None else files.select(
+        "*",
+        F.regexp_extract(F.col("_metadata.file_path"), r"/(landing/.*)$", 1).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        F.col("_metadata.row_index").alias("file_row"),
+    )
+
+
 def with_drop_date(df: DataFrame) -> DataFrame:
     return df.withColumn(DROP_DATE, drop_date(F.col("source_file")))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 
 def landing_path(root: str, table: str, day, owner: str | None = None) -> str:
@@ -41,10 +41,11 @@ def snapshot(states: dict[str, DataFrame], root: str, day) -> list[tuple[str, in
     return counts
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(source: SparkSession | DataFrameReader, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or ``None`` if there is nothing; any other failure is raised."""
+    reader = source if isinstance(source, DataFrameReader) else source.read
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
