@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.tables import membership_test, saved
+from strata.llm.tables import KeyFilter, saved
 from strata.llm.words import Texts, find_words, hash_runs, hash_words, lower_ascii, mix, texts
 
 TREES, DEPTH = 20, 4
@@ -179,17 +179,20 @@ def candidates(signs: DataFrame, shared: DataFrame, least: float) -> DataFrame:
 
 
 def _sets(documents: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """The full shingle set of every node, from the document of that id."""
+    """The full shingle set of every node, from the document of that id. Texts stay where they are; only sets move."""
+    wanted = KeyFilter(nodes, "node")
+    hit = wanted.hit
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(hit(batch.column("cell").to_numpy())))
             for block in texts(batch.column("text")):
                 sets = pa.array([s.tobytes() for s in _shingle_sets(block, shingle_words)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("node").slice(block.first, len(sets)), sets], ["node", "shingles"])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
-    rows = rows.where(membership_test(nodes, "node")(F.col("node"))).join(nodes, "node")
-    return rows.mapInArrow(read, "node long, shingles binary").dropDuplicates(["node"])
+    node = F.col("doc_id").cast("long")
+    rows = documents.select(node.alias("node"), "text", wanted.cell(node).alias("cell"))
+    return rows.mapInArrow(read, "node long, shingles binary").join(nodes, "node").dropDuplicates(["node"])
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

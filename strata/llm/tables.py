@@ -44,33 +44,34 @@ def bounded_sample(df: DataFrame, key: Column, max_rows: int, by: str | None = N
     return df.join(sizes, by).where(draw * F.col("_rows") < max_rows).drop("_rows")
 
 
-def membership_test(keys: DataFrame, column: str, *, max_bits: int = 1 << 28) -> Callable[[Column], Column]:
-    """A test of key columns: false if the key is certainly not in ``keys``.
+class KeyFilter:
+    """Tells which keys are certainly not among ``keys``, to drop wide rows before an exact join.
 
-    It looks keys up in a bitmap of at most ``max_bits`` (32 MB), 16 bits a key or more below that. It
-    serves to drop wide rows before an exact join.
+    It looks keys up in a bitmap of at most ``max_bits`` (32 MB), 16 bits a key or more below that. Spark computes
+    a key's ``cell``; tasks look cells up with ``hit``.
     """
-    size = min(max_bits, max(_SEGMENT, 1 << int(16 * keys.count()).bit_length()))
-
-    def cell(key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(size))
-
-    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(_SEGMENT, bool)
-        for batch in batches:
-            bits[batch.column("cell").to_numpy() % _SEGMENT] = True
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int64()), pa.array([np.packbits(bits).tobytes()])], ["segment", "bits"])
-
-    cells = keys.select(cell(F.col(column)).alias("cell")).withColumn("segment", F.floor(F.col("cell") / _SEGMENT))
-    bitmap = np.zeros(size // 8, np.uint8)
-    for row in cells.groupBy("segment").applyInArrow(merge, "segment long, bits binary").toLocalIterator():
-        at = row["segment"] * _SEGMENT // 8
-        bitmap[at : at + _SEGMENT // 8] = np.frombuffer(row["bits"], np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.arrow_udf("boolean")
-    def likely(cells: pa.Array) -> pa.Array:
-        at = cells.to_numpy(zero_copy_only=False)
-        return pa.array(((shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool))
-
-    return lambda key: likely(cell(key))
+
+    def __init__(self, keys: DataFrame, column: str, *, max_bits: int = 1 << 28):
+        self._size = min(max_bits, max(_SEGMENT, 1 << int(16 * keys.count()).bit_length()))
+
+        def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bits = np.zeros(_SEGMENT, bool)
+            for batch in batches:
+                bits[batch.column("cell").to_numpy() % _SEGMENT] = True
+            yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int64()), pa.array([np.packbits(bits).tobytes()])], ["segment", "bits"])
+
+        cells = keys.select(self.cell(F.col(column)).alias("cell")).withColumn("segment", F.floor(F.col("cell") / _SEGMENT))
+        bitmap = np.zeros(self._size // 8, np.uint8)
+        for row in cells.groupBy("segment").applyInArrow(merge, "segment long, bits binary").toLocalIterator():
+            at = row["segment"] * _SEGMENT // 8
+            bitmap[at : at + _SEGMENT // 8] = np.frombuffer(row["bits"], np.uint8)
+        self._shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    def cell(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self._size))
+
+    @property
+    def hit(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function for use in tasks: for each cell, whether a key may be there."""
+        shared = self._shared
+        return lambda cells: ((shared.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1).astype(bool)
