@@ -9,8 +9,10 @@ from strata.functions.text import code
 from strata.plans.affiliations import current_affiliation
 from strata.plans.catalog import state
 from strata.plans.entities import sql_columns
-from strata.plans.events import rank_within, with_sport
+from strata.plans.events import not_cancelled, rank_within, with_sport
+from strata.session import new_run_dir
 from strata.sources.delivered import state_sql
+from strata.sources.export import write_table
 
 
 def membership_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,6 +32,33 @@ def membership_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def member_overview(spark: SparkSession, source_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """One row per member: current club, active membership, what they paid, and the events they entered.
+
+    Written as a gold table that each update replaces. Every source is reduced to one row per member before they are joined.
+    """
+
+    def current(table: str, *columns: str) -> DataFrame:
+        return state(spark, source_dir, table, columns=list(columns))
+
+    open_rows = current("affiliations", "member_id", "club_id", "start_date", "end_date").where("end_date IS NULL")
+    club = open_rows.groupBy("member_id").agg(F.max_by("club_id", F.struct("start_date", "affiliation_id")).alias("club_id"))
+    active = current("memberships", "member_id", "membership_type", "status", "end_date").where(code(F.col("status")) == "active")
+    term = F.struct(code(F.col("membership_type")).alias("membership_type"), F.col("end_date").alias("membership_end"))
+    membership = active.groupBy("member_id").agg(F.max_by(term, F.struct("end_date", "membership_id")).alias("m")).select("member_id", "m.*")
+    payments = current("membership_payments", "member_id", "amount_nok", "status").where(code(F.col("status")) == "paid")
+    paid = payments.groupBy("member_id").agg(F.sum("amount_nok").alias("paid_nok"))
+    events = current("competitions", "start_date", "status").where(not_cancelled(F.col("status"))).drop("status")
+    entered = current("participation", "member_id", "competition_id", "status").where(not_cancelled(F.col("status"))).join(events, "competition_id")
+    entries = entered.groupBy("member_id").agg(F.count(F.lit(1)).alias("entries"), F.max("start_date").alias("last_event"))
+
+    rows = current("members").select("member_id")
+    for part in (club, membership, paid, entries):
+        rows = rows.join(part, "member_id", "left")
+    rows = rows.fillna(0, ["paid_nok", "entries"]).select("member_id", "club_id", "membership_type", "membership_end", "paid_nok", "entries", "last_event")
+    return write_table(rows, f"{gold_dir or new_run_dir(spark, 'gold')}/member_overview")
+
+
 def fee_arrears(spark: SparkSession, source_dir: str, as_of: str = "2026-12-20") -> DataFrame:
     """Memberships begun before ``as_of`` whose fee nobody has paid, with the last attempt to collect it.
 
@@ -163,3 +192,31 @@ FROM s LEFT JOIN l ON l.membership_id = s.membership_id
 WHERE s.price_nok > 0 AND s.start_date < DATE '2026-12-20'
   AND NOT EXISTS (SELECT 1 FROM p WHERE p.membership_id = s.membership_id AND lower(p.status) IN ('paid', 'refunded'))
 """
+
+MEMBER_OVERVIEW_SQL = f"""
+WITH m AS {state_sql("members", ["member_id"], sql_columns("members"))},
+a AS (SELECT * FROM {state_sql("affiliations", ["affiliation_id"], sql_columns("affiliations"))} x WHERE end_date IS NULL
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY member_id ORDER BY start_date DESC NULLS LAST, affiliation_id DESC NULLS LAST) = 1),
+s AS (SELECT * FROM {state_sql("memberships", ["membership_id"], sql_columns("memberships"))} x WHERE lower(status) = 'active'
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY member_id ORDER BY end_date DESC NULLS LAST, membership_id DESC NULLS LAST) = 1),
+p AS (SELECT member_id, CAST(SUM(amount_nok) AS BIGINT) AS paid_nok
+      FROM {state_sql("membership_payments", ["payment_id"], sql_columns("membership_payments"))} x WHERE lower(status) = 'paid' GROUP BY member_id),
+e AS (SELECT r.member_id, COUNT(*) AS entries, MAX(c.start_date) AS last_event
+      FROM {state_sql("participation", ["participation_id"], sql_columns("participation"))} r
+      JOIN {state_sql("competitions", ["competition_id"], sql_columns("competitions"))} c ON c.competition_id = r.competition_id
+      WHERE COALESCE(lower(r.status), '') <> 'cancelled' AND COALESCE(lower(c.status), '') <> 'cancelled' GROUP BY r.member_id)
+SELECT m.member_id, a.club_id, lower(s.membership_type) AS membership_type, s.end_date AS membership_end, COALESCE(p.paid_nok, 0) AS paid_nok,
+       COALESCE(e.entries, 0) AS entries, e.last_event
+FROM m LEFT JOIN a ON a.member_id = m.member_id LEFT JOIN s ON s.member_id = m.member_id LEFT JOIN p ON p.member_id = m.member_id
+LEFT JOIN e ON e.member_id = m.member_id
+"""
+
+RENEWAL_RATE_SQL = f"""
+WITH s AS {state_sql("memberships", ["membership_id"], sql_columns("memberships"))},
+ended AS (SELECT s.*, EXISTS (SELECT 1 FROM s n WHERE n.member_id = s.member_id AND n.membership_id <> s.membership_id
+                              AND n.start_date IN (s.end_date, s.end_date + 1)) AS again
+          FROM s WHERE end_date < DATE '2026-12-19')
+SELECT CAST(date_trunc('month', end_date) AS DATE) AS month, lower(membership_type) AS membership_type, COUNT(*) AS ended,
+       COUNT(*) FILTER (WHERE again) AS renewed, CAST(COUNT(*) FILTER (WHERE again) AS DOUBLE) / COUNT(*) AS renewal_rate
+FROM ended GROUP BY 1, 2
+"""

@@ -66,6 +66,8 @@ CASES = [
     (reports.club_rosters, reports.CLUB_ROSTERS_SQL),
     (reports.podiums, reports.PODIUMS_SQL),
     (reports.fee_arrears, reports.FEE_ARREARS_SQL),
+    (reports.member_overview, reports.MEMBER_OVERVIEW_SQL),
+    (reports.renewal_rate, reports.RENEWAL_RATE_SQL),
     (audits.landing_audit, audits.LANDING_AUDIT_SQL),
     (audits.orphan_keys, audits.ORPHAN_KEYS_SQL),
     (new_ids.id_ledger, new_ids.ID_LEDGER_SQL),
