@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +19,7 @@ from pyspark.sql.types import StructType
 from strata.operators.latest import first_per_key
 from strata.operators.quality import expect_warn, not_null_rules
 from strata.operators.schema import utc_timestamps
+from strata.sources.export import read_if_present
 from strata.sources.ingest import DEFAULT_RUN_TS, add_ingest_columns
 
 ARRIVAL_ORDER = ("file_modified_at", "source_file", "file_row")
@@ -59,11 +59,8 @@ def read_landing_stream(
 
 def read_batches(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
     """Read a ``batch=<id>`` folder set, optionally only batches below ``below``; None if empty."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if below is not None:
+    df = read_if_present(spark, path)
+    if df is not None and below is not None:
         df = df.where(F.col(BATCH_COL) < F.lit(below))
     return df
 

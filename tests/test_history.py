@@ -91,3 +91,25 @@ def test_incremental_equals_batch_for_any_split(spark, tmp_path, sf001):
     sink(prepared.where(F.to_date("_ingest_ts") < F.lit(cut)), 1)
     inc = current_history(spark, sink.history_dir, ["MEM_Rk"])
     assert inc.exceptAll(batch).count() == 0 and batch.exceptAll(inc).count() == 0
+
+
+def test_a_batch_reads_and_writes_only_the_buckets_of_its_keys(spark, tmp_path):
+    """Batches of 400 keys, then of three; a whole batch replaces what came before in its buckets."""
+    sink = IncrementalHistory(str(tmp_path / "h"), ["k"], lambda rows: scd2_history(rows, ["k"], "seq"), buckets=100, whole_every=4)
+    batches = [[(k, 0, "a") for k in range(400)], [(1, 2, "c"), (2, 1, "b"), (3, 1, "b")], [(1, 1, "b")], [(1, 3, "d"), (5, 1, "b")], [(1, 4, "e")]]
+    every = []
+    for batch_id, rows in enumerate(batches):
+        every += rows
+        sink(spark.createDataFrame(rows, "k int, seq int, v string"), batch_id)
+        buckets = {p.name for p in (tmp_path / "h" / "log" / f"batch={batch_id}").glob("*/bucket=*")}
+        assert len(buckets) <= len({k for k, _, _ in rows})
+        # Every scan is held to this batch's folder or to named buckets.
+        plan = sink.rows_to_rebuild(spark, batch_id)._jdf.queryExecution().executedPlan().toString()
+        scans = [scan.split("PushedFilters")[0] for scan in plan.split("PartitionFilters: ")[1:]]
+        assert scans and all(f"= {batch_id})" in scan or "bucket#" in scan for scan in scans)
+        read = sink.rows_to_rebuild(spark, batch_id).select(F.concat(F.lit("bucket="), "bucket").alias("b")).distinct().collect()
+        assert {r["b"] for r in read} == buckets
+        assert {p.name for p in (tmp_path / "h" / "history" / f"batch={batch_id}").glob("*/bucket=*")} == buckets
+    want = scd2_history(spark.createDataFrame(every, "k int, seq int, v string"), ["k"], "seq")
+    got = current_history(spark, sink.history_dir, ["k"])
+    assert sorted(map(repr, got.select(want.columns).collect())) == sorted(map(repr, want.collect()))
