@@ -40,7 +40,8 @@ def bounded_sample(df: DataFrame, key: Column, max_rows: int, by: str | None = N
     draw = F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1 << 20)) / F.lit(1 << 20)
     if by is None:
         return df.where(draw * df.count() < max_rows)
-    sizes = df.groupBy(by).agg(F.count(F.lit(1)).alias("_rows"))
+    # Read back from a table, the sizes are known to be few, so that they go to the rows and no row moves.
+    sizes = saved(df.groupBy(by).agg(F.count(F.lit(1)).alias("_rows")), "sizes")
     return df.join(sizes, by).where(draw * F.col("_rows") < max_rows).drop("_rows")
 
 
