@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duckdb_rows, rows_of
-from strata.plans import affiliations, audits, events, jobs, memberships, members, new_ids, profiles, reports, silver
+from strata.plans import affiliations, audits, events, jobs, memberships, members, new_ids, prices, profiles, reports, silver
 
 CASES = [
     (events.upcoming_events, events.UPCOMING_EVENTS_SQL),
@@ -66,6 +66,7 @@ CASES = [
     (reports.club_rosters, reports.CLUB_ROSTERS_SQL),
     (reports.podiums, reports.PODIUMS_SQL),
     (reports.fee_arrears, reports.FEE_ARREARS_SQL),
+    (prices.price_memberships, prices.PRICE_MEMBERSHIPS_SQL),
     (reports.member_overview, reports.MEMBER_OVERVIEW_SQL),
     (reports.renewal_rate, reports.RENEWAL_RATE_SQL),
     (audits.landing_audit, audits.LANDING_AUDIT_SQL),
