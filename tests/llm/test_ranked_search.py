@@ -20,13 +20,13 @@ def plain_ranking(texts, items, k):
     counts = [(doc_id, Counter(terms(text))) for doc_id, text in texts if terms(text)]
     n_terms = sum(c.total() for _, c in counts)
     holding = Counter(term for _, c in counts for term in c)
+    weight = {t: math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * n + 1))) for t, n in holding.items()}
     rows = []
     for item_id, text in items:
         scored = []
         for doc_id, c in counts:
             length = 25 + 75 * c.total() * len(counts) // n_terms
-            weigh = lambda t: math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * holding[t] + 1)))  # noqa: B023, E731
-            score = sum(weigh(t) * (10**9 * c[t] // (1000 * c[t] + 8 * length)) for t in terms(text))
+            score = sum(weight.get(t, 0) * (10**9 * c[t] // (1000 * c[t] + 8 * length)) for t in terms(text))
             scored += [(-score, doc_id)] * (score > 0)
         rows += [(item_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(sorted(scored)[:k], 1)]
     return rows
