@@ -350,10 +350,10 @@ def publish(comps, sports, entries, results, as_of) -> DataFrame:
 
 
 def publish_results(spark: SparkSession, source_dir: str, as_of: str = "2026-12-14") -> DataFrame:
-    comps = state(spark, source_dir, "competitions", before=as_of)
-    sports = state(spark, source_dir, "sport_types", before=as_of)
-    entries = state(spark, source_dir, "participation", before=as_of)
-    results = state(spark, source_dir, "results", before=as_of)
+    comps = state(spark, source_dir, "competitions", before=as_of, columns=["status", "end_date", "sport_type_id"])
+    sports = state(spark, source_dir, "sport_types", before=as_of, columns=["sport_type_name"])
+    entries = state(spark, source_dir, "participation", before=as_of, columns=["competition_id", "status"])
+    results = state(spark, source_dir, "results", before=as_of, columns=[])
     return publish(comps, sports, entries, results, as_of).select(
         "result_id", "participation_id", "competition_id", "position", "score", "time_seconds", "is_official"
     )
@@ -376,10 +376,11 @@ def correct(results_with_comp: DataFrame) -> DataFrame:
 
 
 def correct_results(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10") -> DataFrame:
-    res = state(spark, source_dir, "results", before=as_of)
-    part = state(spark, source_dir, "participation", before=as_of).select(F.col("participation_id").alias("result_id"), "competition_id")
-    rows = with_sport(res.join(part, "result_id", "inner"), state(spark, source_dir, "competitions", before=as_of),
-                      state(spark, source_dir, "sport_types", before=as_of))
+    res = state(spark, source_dir, "results", before=as_of, columns=["score", "time_seconds"])
+    part = state(spark, source_dir, "participation", before=as_of, columns=["competition_id"]).select(
+        F.col("participation_id").alias("result_id"), "competition_id")
+    rows = with_sport(res.join(part, "result_id", "inner"), state(spark, source_dir, "competitions", before=as_of, columns=["sport_type_id"]),
+                      state(spark, source_dir, "sport_types", before=as_of, columns=["sport_type_name"]))
     return correct(rows).select("result_id", "competition_id", "score", "time_seconds", "position", "corrected")
 
 

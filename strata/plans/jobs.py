@@ -340,8 +340,8 @@ def classified_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest observation per (date, club) labelled and placed in the club's geography."""
     rows = delivered(spark, source_dir, "club_weather_daily")
     obs = current_state(rows, ["weather_date", "club_id"], clean=False).where(F.col("weather_date").isNotNull())
-    clubs = state(spark, source_dir, "clubs").select("club_id", "address_id")
-    addrs = state(spark, source_dir, "addresses").select("address_id", "municipality_name", "county_name")
+    clubs = state(spark, source_dir, "clubs", columns=["address_id"])
+    addrs = state(spark, source_dir, "addresses", columns=["municipality_name", "county_name"])
     geo = clubs.join(addrs, "address_id", "left").drop("address_id")
     return obs.withColumn("condition", weather_label(F.col("precip_mm"), F.col("snow_cm"))).join(geo, "club_id", "left").select(
         "weather_date", "club_id", "station_id", "avg_temp_c", "precip_mm", "wind_mps", "snow_cm", "condition",
@@ -366,20 +366,23 @@ def classify_weather(spark: SparkSession, source_dir: str, run_dir: str | None =
 def score_candidates(spark: SparkSession, source_dir: str, as_of: str = "2026-12-10") -> DataFrame:
     """Members with an active membership scored for upcoming events in their county.
 
-    The pairing is an equi-join on county: its output is the requested member-event pairs,
-    and adaptive execution splits a county partition that is much larger than the others.
+    The pairing is an equi-join on county. There are few counties, so each one's members are dealt
+    into as many parts as there are shuffle partitions, and its few upcoming events go to every part.
     """
     d = parse_date(as_of)
-    addrs = state(spark, source_dir, "addresses", before=as_of).select(
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    addrs = state(spark, source_dir, "addresses", before=as_of, columns=["municipality_name", "county_name"]).select(
         "address_id", F.col("municipality_name").alias("muni"), F.col("county_name").alias("county"))
-    comps = state(spark, source_dir, "competitions", before=as_of)
+    comps = state(spark, source_dir, "competitions", before=as_of, columns=["status", "start_date", "address_id"])
     events = comps.where(ev.not_cancelled(F.col("status")) & F.col("start_date").between(F.lit(d), F.lit(d + _dt.timedelta(days=14))))
     events = events.join(addrs, "address_id", "inner").where(F.col("county").isNotNull()).select(
-        "competition_id", "start_date", F.col("muni").alias("e_muni"), F.col("county").alias("e_county"))
-    active = state(spark, source_dir, "memberships", before=as_of).where(code(F.col("status")) == "active").select("member_id")
-    members = state(spark, source_dir, "members", before=as_of).join(active, "member_id", "left_semi")
+        "competition_id", "start_date", F.col("muni").alias("e_muni"), F.col("county").alias("e_county"),
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("e_part"))
+    active = state(spark, source_dir, "memberships", before=as_of, columns=["member_id", "status"]).where(code(F.col("status")) == "active").select("member_id")
+    members = state(spark, source_dir, "members", before=as_of, columns=["address_id", "birth_date"]).join(active, "member_id", "left_semi")
     members = members.join(addrs, "address_id", "inner").where(F.col("county").isNotNull()).select("member_id", "birth_date", "muni", "county")
-    pairs = members.join(events, members["county"] == events["e_county"], "inner")
+    part = F.pmod(F.xxhash64("member_id"), F.lit(parts))
+    pairs = members.join(events, (F.col("county") == F.col("e_county")) & (part == F.col("e_part")), "inner")
     age = age_on(F.col("start_date"), F.col("birth_date"))
     local = F.when(F.col("muni").eqNullSafe(F.col("e_muni")) & F.col("muni").isNotNull(), F.lit(SAME_MUNICIPALITY)).otherwise(F.lit(SAME_COUNTY))
     return pairs.select("member_id", "competition_id", (age_affinity(age) * local).alias("affinity"))
