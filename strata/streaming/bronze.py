@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.operators.latest import first_per_key
 from strata.operators.quality import expect_warn, not_null_rules
 from strata.operators.schema import utc_timestamps
 from strata.sources.export import read_if_present
@@ -24,7 +23,6 @@ from strata.sources.ingest import DEFAULT_RUN_TS, add_ingest_columns
 
 ARRIVAL_ORDER = ("file_modified_at", "source_file", "file_row")
 BATCH_COL = "batch"
-BROADCAST_KEYS_LIMIT = 2_000_000
 
 
 def read_landing_stream(
@@ -57,14 +55,6 @@ def read_landing_stream(
     return utc_timestamps(df)
 
 
-def read_batches(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    """Read a ``batch=<id>`` folder set, optionally only batches below ``below``; None if empty."""
-    df = read_if_present(spark, path)
-    if df is not None and below is not None:
-        df = df.where(F.col(BATCH_COL) < F.lit(below))
-    return df
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
 
@@ -78,43 +68,21 @@ def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return cond
 
 
-def unseen(cand: DataFrame, prior: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``cand`` whose key is not in ``prior``.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only the first arriving row per key for the life of ``stream``; a NULL key counts as one value.
 
-    The prior key set grows with history while a batch is one drop, so the prior keys are
-    first reduced to the batch's keys with a semi-join that broadcasts the batch keys when
-    their count is below a limit; the anti-join then works on small inputs.
-    """
-    if prior is None:
-        return cand
-    batch_keys = cand.select(*keys).distinct()
-    n = batch_keys.count()
-    pk = prior.select(*keys)
-    bk = F.broadcast(batch_keys) if n <= BROADCAST_KEYS_LIMIT else batch_keys
-    pk = pk.alias("p").join(bk.alias("b"), key_match(pk.alias("p"), bk.alias("b"), keys), "left_semi")
-    return cand.alias("c").join(pk.alias("q"), key_match(cand.alias("c"), pk.alias("q"), keys), "left_anti")
-
-
-class BronzeSink:
-    """``foreachBatch`` writer of one bronze table.
-
-    ``mode='all'`` appends every delivered row (the log). ``mode='first'`` keeps only the
-    first arriving row per key for the life of the table: within a batch the smallest
-    arrival order wins, and keys already in earlier batches are dropped.
+    The keys seen so far lie in the stream's state store, so a batch costs as much as its own rows,
+    and a restart from the checkpoint knows them all. Within a batch the smallest arrival order
+    wins. Every batch touches the keys of its rows; a key is new if this batch's time, which a retry
+    keeps, is the first it was seen at. Needs output mode ``update``.
     """
-
-    def __init__(self, path: str, keys: Sequence[str], mode: str = "all"):
-        if mode not in ("all", "first"):
-            raise ValueError(f"unknown bronze mode {mode!r}")
-        self.path, self.keys, self.mode = path, list(keys), mode
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = batch
-        if self.mode == "first":
-            spark = batch.sparkSession
-            cand = first_per_key(batch, self.keys, list(ARRIVAL_ORDER))
-            out = unseen(cand, read_batches(spark, self.path, below=batch_id), self.keys)
-        write_batch(out, self.path, batch_id)
+    rows = stream.withColumn("_seen_at", F.current_timestamp())
+    firsts = rows.groupBy(*keys).agg(
+        F.min_by(F.struct(*stream.columns), F.struct("_seen_at", *ARRIVAL_ORDER)).alias("_row"),
+        F.min("_seen_at").alias("_first_seen"),
+        F.max("_seen_at").alias("_last_seen"),
+    )
+    return firsts.where("_first_seen = _last_seen").select("_row.*")
 
 
 def bronze_stream(stream: DataFrame, rules: Sequence[str], run_ts: str = DEFAULT_RUN_TS, name: str = "bronze") -> DataFrame:
@@ -123,9 +91,9 @@ def bronze_stream(stream: DataFrame, rules: Sequence[str], run_ts: str = DEFAULT
     return expect_warn(stamped, not_null_rules(rules), name)
 
 
-def run_available_now(df: DataFrame, sink, checkpoint: str, name: str | None = None) -> list[dict]:
+def run_available_now(df: DataFrame, sink, checkpoint: str, name: str | None = None, output_mode: str = "append") -> list[dict]:
     """Process everything available now through ``sink`` and stop; returns batch progress."""
-    writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     q = writer.start()
@@ -148,14 +116,26 @@ def ingest(
     run_ts: str = DEFAULT_RUN_TS,
     max_files_per_trigger: int | None = None,
 ) -> list[dict]:
-    """One availableNow run of bronze ingest for one table."""
+    """One availableNow run of bronze ingest for one table.
+
+    ``mode='all'`` appends every delivered row (the log). ``mode='first'`` keeps the first arriving
+    row per key for the life of the table.
+    """
+    if mode not in ("all", "first"):
+        raise ValueError(f"unknown bronze mode {mode!r}")
     stream = read_landing_stream(spark, landing_table_dir, schema, max_files_per_trigger=max_files_per_trigger)
     stream = bronze_stream(stream, rules or keys, run_ts)
-    return run_available_now(stream, BronzeSink(bronze_dir, keys, mode), checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, bronze_dir, batch_id)
+
+    if mode == "first":
+        return run_available_now(first_arrivals(stream, keys), sink, checkpoint, output_mode="update")
+    return run_available_now(stream, sink, checkpoint)
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame | None:
-    df = read_batches(spark, bronze_dir)
+    df = read_if_present(spark, bronze_dir)
     return None if df is None else df.drop(BATCH_COL)
 
 
