@@ -12,10 +12,10 @@ from strata.sources.delivered import current_state, read_delivered
 from strata.sources.ingest import DEFAULT_RUN_TS, add_ingest_columns
 
 
-def delivered(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Every delivered row of one table, conformed to its declared schema."""
+def delivered(spark: SparkSession, source_dir: str, name: str, *, before=None, through=None) -> DataFrame:
+    """Every delivered row of one table, optionally among drops up to a day, conformed to its declared schema."""
     use_utc(spark)
-    return read_delivered(spark, source_dir, name, entity(name).schema)
+    return read_delivered(spark, source_dir, name, entity(name).schema, before=before, through=through)
 
 
 def bronze_rows(spark: SparkSession, source_dir: str, name: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
@@ -40,6 +40,6 @@ def state(
     """
     e = entity(name)
     return current_state(
-        delivered(spark, source_dir, name), list(e.business_key), before=before, through=through, clean=clean, columns=columns,
+        delivered(spark, source_dir, name, before=before, through=through), list(e.business_key), clean=clean, columns=columns,
         keep_delivery=keep_delivery,
     )

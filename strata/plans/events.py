@@ -141,9 +141,8 @@ def promotions(chosen: DataFrame, after_id: int, as_of) -> DataFrame:
 def max_id_before(spark: SparkSession, source_dir: str, table: str, column: str, as_of) -> int:
     """The largest id delivered before ``as_of`` (0 when none): one aggregated value."""
     from strata.plans.catalog import delivered
-    from strata.sources.delivered import drops_through
 
-    rows = drops_through(delivered(spark, source_dir, table), before=as_of)
+    rows = delivered(spark, source_dir, table, before=as_of)
     return int(rows.agg(F.coalesce(F.max(column), F.lit(0)).cast("long").alias("max_id")).first()["max_id"])
 
 

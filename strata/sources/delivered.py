@@ -9,7 +9,6 @@ path, then row index.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ from strata.sources.export import read_if_present
 
 DELIVERY_COLUMNS = ("source_file", "file_modified_at", "file_row")
 DROP_DATE = "_drop_date"
+DAY = "drop_date"
 DELIVERY_ORDER = ("file_modified_at", "source_file", "file_row")
 
 
@@ -31,21 +31,33 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_delivered(spark: SparkSession, source_dir: str, table: str, schema=None) -> DataFrame:
+def lay_out_by_day(spark: SparkSession, source_dir: str, target_dir: str, tables: Sequence[str]) -> None:
+    """Copy delivered tables into ``target_dir`` with a folder for each drop date.
+
+    Jobs read the copy like the original, but a job for one day opens only the drops before it. A
+    large day is split over several files by path and row.
+    """
+    for table in tables:
+        rows = spark.read.parquet(table_path(source_dir, table)).withColumn(DAY, drop_date(F.col("source_file")))
+        rows.repartitionByRange(DAY, "source_file", "file_row").write.partitionBy(DAY).parquet(table_path(target_dir, table))
+
+
+def read_delivered(spark: SparkSession, source_dir: str, table: str, schema=None, *, before=None, through=None) -> DataFrame:
     """Read one delivered table; UTC wall-clock timestamps become instants.
 
     With a declared ``schema`` the columns are selected and cast to it, so a drifted file
-    can neither add nor reorder columns. ``source_dir`` may go on, after commas, with folders that jobs have
+    can neither add nor reorder columns. ``before`` or ``through`` limits the drops by date; on a
+    table laid out by day, whole folders are skipped. ``source_dir`` may go on, after commas, with folders that jobs have
     exported landing drops to; their rows count as delivered, too.
     """
     source_dir, *exports = source_dir.split(",")
-    df = utc_timestamps(spark.read.parquet(table_path(source_dir, table)))
+    df = utc_timestamps(drops_through(spark.read.parquet(table_path(source_dir, table)), before=before, through=through).drop(DAY))
     if schema is not None:
         df = cast_to(df, schema)
     for folder in exports:
         rows = exported_rows(spark, folder, table)
         if rows is not None:
-            df = df.unionByName(cast_to(rows, df.schema))
+            df = df.unionByName(cast_to(drops_through(rows, before=before, through=through), df.schema))
     return df
 
 
@@ -69,7 +81,7 @@ def drops_through(df: DataFrame, *, before=None, through=None) -> DataFrame:
     """Rows of drops dated before ``before`` or on or before ``through`` (a date)."""
     if before is not None and through is not None:
         raise ValueError("give before or through, not both")
-    d = drop_date(F.col("source_file"))
+    d = F.col(DAY) if DAY in df.columns else drop_date(F.col("source_file"))
     if before is not None:
         return df.where(d < F.lit(parse_date(before)))
     if through is not None:
@@ -81,13 +93,11 @@ def current_state(
     df: DataFrame,
     keys: Sequence[str],
     *,
-    before: str | _dt.date | None = None,
-    through: str | _dt.date | None = None,
     clean: bool = False,
     keep_delivery: bool = False,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The latest delivered row per key, optionally among drops up to a day.
+    """The latest delivered row per key of ``df``, which ``read_delivered`` can limit to the drops up to a day.
 
     The pick is a map-side-combined aggregate (see :mod:`strata.operators.latest`). Its row
     struct hides column use from the optimizer, so callers that need only some columns name
@@ -96,8 +106,7 @@ def current_state(
     if columns is not None:
         wanted = list(dict.fromkeys([*keys, *columns, *DELIVERY_COLUMNS]))
         df = df.select(*wanted)
-    scoped = drops_through(df, before=before, through=through)
-    scoped = scoped.withColumn(DROP_DATE, drop_date(F.col("source_file")))
+    scoped = df.withColumn(DROP_DATE, drop_date(F.col("source_file")))
     state = latest_per_key(scoped, keys, [DROP_DATE, *DELIVERY_ORDER])
     state = state.drop(DROP_DATE)
     if not keep_delivery:
