@@ -166,7 +166,7 @@ def whiten(vectors: DataFrame, *, k: int = 8) -> DataFrame:
     kept = vectors.select(others).schema.simpleString()[7:-1]
     projected = saved(vectors.mapInArrow(project, f"{kept}{',' * bool(kept)} deviation long, whitened array<double>"), "whitened")
     error = np.abs(moments(projected.select("whitened")).covariance - np.eye(len(values))).max() if len(values) else 0.0
-    explained = F.lit((values / np.trace(fitted.covariance)).tolist())
+    explained = F.lit((values / np.trace(fitted.covariance)).tolist()).cast("array<double>")
     return projected.select(*others, "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         *others,
         (F.col("at") + 1).alias("component"),
