@@ -35,7 +35,7 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Give every document's pieces a place in the training sequences."""
+    """Turn documents into token ids, each piece with its place in a training sequence."""
     return packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
 
 

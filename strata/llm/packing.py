@@ -180,6 +180,12 @@ def pack(pieces: DataFrame, *, length: int = 2048, group_rows: int = 100_000) ->
 
 
 def pack_documents(documents: DataFrame, ranks_path: str, *, length: int = 2048) -> DataFrame:
-    """Where each piece of every document goes: ``token_pieces`` without the ids but with their CRC-32, placed by ``pack``."""
-    pieces = token_pieces(documents, ranks_path, length=length).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(saved(pieces, "pieces"), length=length)
+    """The training sequences of ``documents``: ``token_pieces`` with the place of each by ``pack``.
+
+    A sequence is the ``ids`` of its pieces, joined in the order of ``offset``. ``ids_crc32`` is their checksum. Only
+    the pieces' lengths are needed to place them, so the ids stay out of the packing and are joined to it afterwards.
+    """
+    pieces = token_pieces(documents, ranks_path, length=length)
+    pieces = saved(pieces.withColumns({"ids_crc32": F.crc32("ids"), "_row": F.monotonically_increasing_id()}), "pieces")
+    places = pack(pieces.select("_row", "doc_id", "piece", "length"), length=length).select("_row", "sequence_id", "offset")
+    return pieces.join(places, "_row").drop("_row")

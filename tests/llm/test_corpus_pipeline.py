@@ -24,6 +24,7 @@ def test_stages_keep_originals_and_pack_them(spark, documents, tmp_path):
     assert set(packed["doc_id"]) <= set(seen["near dedup"])
     ends = packed.groupby("sequence_id")["length"].cumsum()
     assert (ends - packed["length"] == packed["offset"]).all() and ends.max() <= 2048
+    assert (packed["ids"].map(len) == 4 * packed["length"]).all()
 
 
 def test_empty_table(spark, empty, tmp_path):

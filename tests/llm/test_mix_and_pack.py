@@ -33,11 +33,13 @@ def test_packing_round_trip(spark, documents, texts, empty):
     assert rows["sequence_id"].nunique() <= -(-rows["length"].sum() // 2048) + 2
     encoder = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     pieces = {(r.doc_id, r.start): (r.length, r.ids_crc32) for r in rows.itertuples()}
+    tokens = {(r.doc_id, r.start): r.ids for r in rows.itertuples()}
     for doc_id, text in texts:
         ids = np.array([*encoder.encode(text, add_special_tokens=False).ids, 0], "<u4")
         start = 0
         while start < len(ids):
             length, crc = pieces[doc_id, start]
             assert crc == zlib.crc32(ids[start : start + length].tobytes())
+            assert tokens[doc_id, start] == ids[start : start + length].tobytes()
             start += length
     assert packing.pack_documents(empty, f"{folder}/byte_bpe_50k.tiktoken").count() == 0
