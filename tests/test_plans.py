@@ -59,3 +59,20 @@ def test_numbering_spreads_a_hot_group_over_tasks(spark):
     per_task = out.where("g = 1").groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(per_task) >= 3
     assert max(r["count"] for r in per_task) < 10000 * 0.6
+
+
+def test_clubs_are_matched_in_one_pass_over_people(spark, tmp_path):
+    clubs = spark.createDataFrame([(1, "a", "x"), (2, "a", "x"), (3, "b", "x"), (4, None, None)], "club_id long, municipality string, county string")
+    people = [(i, "ab"[i % 2], "x", i % 5) for i in range(200)]
+    spark.createDataFrame(people, "member_id long, municipality string, county string, current long").write.parquet(str(tmp_path / "people"))
+    matched = affiliations.match_clubs(spark.read.parquet(str(tmp_path / "people")), clubs, exclude_col="current")
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") <= 4 and "Union" not in plan
+    rows = {r["member_id"]: r["club_id"] for r in matched.collect()}
+    assert len(rows) == 200 and all(rows[i] != current for i, _, _, current in people)
+
+
+def test_member_and_affiliation_states_are_not_broadcast(spark):
+    people = spark.createDataFrame([(1, None)], "member_id long, birth_date date")
+    held = spark.createDataFrame([(1, None)], "member_id long, end_date date")
+    assert "BroadcastHashJoin" not in plan_text(affiliations.transfer_candidates(people.limit(1), held.limit(1), "2026-12-19"))
