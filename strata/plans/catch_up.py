@@ -19,7 +19,7 @@ from strata.plans.catalog import state
 from strata.plans.jobs import apply_changes
 from strata.plans.members import drop_of
 from strata.session import lasting_dir
-from strata.sources.export import read_if_present, write_table
+from strata.sources.export import kept, read_if_present, write_table
 
 KEYS = {"members": "member_id", "memberships": "membership_id", "membership_payments": "payment_id"}
 
@@ -30,16 +30,17 @@ def start_state(spark: SparkSession, source_dir: str, first_day: _dt.date, state
     left = {table: read_if_present(spark, f"{state_dir}/state/{table}/{day}") for table in KEYS}
     if all(table is not None for table in left.values()):
         return left
-    return {table: state(spark, source_dir, table, before=first_day) for table in KEYS}
+    return {table: kept(state(spark, source_dir, table, before=first_day), f"delivered-{table}") for table in KEYS}
 
 
 def run_day(spark: SparkSession, source_dir: str, day: _dt.date, before: dict[str, DataFrame], state_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Take in the day's drop, then run both jobs; returns the end state and the exported changes."""
     today = {}
     for table, key in KEYS.items():
-        # Members are only read by the jobs, so what the drop leaves is their end state.
-        place = "state/members" if table == "members" else f"inputs/{table}"
-        today[table] = write_table(replace_rows(before[table], drop_of(spark, source_dir, table, str(day)), [key]), f"{state_dir}/{place}/{day}")
+        drop = kept(drop_of(spark, source_dir, table, str(day)), f"drop-of-{table}")
+        today[table] = replace_rows(before[table], drop, [key])
+    # Members are only read by the jobs, so what the drop leaves is their end state.
+    today["members"] = write_table(today["members"], f"{state_dir}/state/members/{day}")
     exported = []
     for table, job in (("memberships", ms.memberships_day), ("membership_payments", lambda *job: ms.payments_day(*job, cap=None))):
         after, changes = job(spark, source_dir, str(day), today)
