@@ -113,3 +113,12 @@ def test_a_batch_reads_and_writes_only_the_buckets_of_its_keys(spark, tmp_path):
     want = scd2_history(spark.createDataFrame(every, "k int, seq int, v string"), ["k"], "seq")
     got = current_history(spark, sink.history_dir, ["k"])
     assert sorted(map(repr, got.select(want.columns).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_a_first_batch_is_neither_joined_nor_grouped_again(spark, tmp_path):
+    """Without earlier batches every row belongs to the history of its key, so nothing is shuffled to find out."""
+    sink = IncrementalHistory(str(tmp_path / "h"), ["k"], lambda rows: scd2_history(rows, ["k"], "seq"))
+    sink(spark.createDataFrame([(k, 0, "a") for k in range(100)], "k int, seq int, v string"), 0)
+    for rows in (sink.rows_to_rebuild(spark, 0), current_history(spark, sink.history_dir, ["k"])):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 100 and "Join" not in plan and "Exchange" not in plan
